@@ -94,10 +94,12 @@ def gap_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = fairness.confusion_counts(rows, [MODEL, "year", "gender"])
     metrics = fairness.with_rates(counts)
     gaps = fairness.fairness_gaps(metrics, [MODEL, "year"], strict=False)
-    sizes = counts.groupBy(MODEL, "year").agg(F.sum("n").alias("n"))
-    return sizes.join(gaps, [MODEL, "year"], "inner").select(
-        MODEL, "year", "n", *fairness.GAP_NAMES.values()
+    sizes = counts.groupBy(MODEL, "year").agg(F.sum("n").alias("n")).withColumnsRenamed(
+        {MODEL: "__model", "year": "__year"}
     )
+    # Stays without an admit time form the NULL year, so the keys match NULL-safely.
+    on = (F.col("__model") == F.col(MODEL)) & F.col("__year").eqNullSafe(F.col("year"))
+    return sizes.join(gaps, on, "inner").select(MODEL, "year", "n", *fairness.GAP_NAMES.values())
 
 
 def gap_significance(spark: SparkSession, data_dir: str) -> DataFrame:
