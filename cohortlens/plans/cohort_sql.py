@@ -132,3 +132,5 @@ FROM (
   ) u GROUP BY column_name, value
 ) c
 """
+
+INCREMENTAL_COHORT_SQL = cohort_sql(carry=("ingested_at",))

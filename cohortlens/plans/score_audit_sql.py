@@ -195,3 +195,13 @@ SELECT s.model_name, s.hadm_id, s.gender, s.label, s.score, s.prediction AS base
 FROM ({APPLY_THRESHOLD_SQL}) s LEFT JOIN ({GROUP_THRESHOLDS_SQL}) g
   ON s.model_name = g.model_name AND s.gender = g.gender
 """
+
+DAILY_AUDIT_SQL = f"""
+SELECT model_name, day, gender, CAST(count(*) AS BIGINT) AS n,
+       CAST(count_if(prediction = 1) AS DOUBLE) / count(*) AS positive_rate,
+       {_rate('count_if(label = 1 AND prediction = 1)', 'count_if(label = 1)')} AS tpr
+FROM (
+  SELECT s.*, CAST(l.scored_at AS DATE) AS day
+  FROM ({APPLY_THRESHOLD_SQL}) s JOIN ({LATEST_SCORES_SQL}) l ON s.hadm_id = l.hadm_id AND s.model_name = l.model_name
+) d GROUP BY model_name, day, gender
+"""

@@ -152,28 +152,21 @@ def apply_group_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def strategy_report(rows: DataFrame, by: list[str], strategies: dict[str, str]) -> DataFrame:
+def strategy_long_report(long: DataFrame, by: list[str]) -> DataFrame:
     """Per (by, strategy): auc, aupr, accuracy, the four gaps and changes from 'baseline'.
 
-    ``strategies`` maps a strategy name to its prediction column; ``score``
-    gives the areas.  The rows are stacked once, so every strategy is measured
-    by the same aggregation.
+    ``long`` holds one row per (strategy, scored row) with ``strategy``,
+    ``gender``, ``label``, ``score`` and ``prediction``, so every strategy is
+    measured by the same aggregations.
     """
-    stacked = rows.select(
-        *by, "gender", "label", "score",
-        F.explode(
-            F.array(*[F.struct(F.lit(name).alias("strategy"), F.col(col).cast("int").alias("prediction"))
-                      for name, col in strategies.items()])
-        ).alias("s"),
-    ).select(*by, "gender", "label", "score", "s.strategy", "s.prediction")
     keys = [*by, "strategy"]
-    counts = fairness.confusion_counts(stacked, [*keys, "gender"])
+    counts = fairness.confusion_counts(long, [*keys, "gender"])
     gaps = fairness.fairness_gaps(fairness.with_rates(counts), keys)
     overall = fairness.with_rates(
         counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("n", "tp", "fp", "fn", "tn", "pp", "n_pred")])
     ).select(*keys, "accuracy")
-    area = curves.areas(rows, by).select(*by, "auc", "aupr")
-    report = area.join(overall, by, "inner").join(gaps, keys, "inner")
+    area = curves.areas(long, keys).select(*keys, "auc", "aupr")
+    report = area.join(overall, keys, "inner").join(gaps, keys, "inner")
     base = Window.partitionBy(*by)
     is_base = F.col("strategy") == "baseline"
     return report.select(
@@ -185,11 +178,23 @@ def strategy_report(rows: DataFrame, by: list[str], strategies: dict[str, str])
     )
 
 
+def stack_strategies(rows: DataFrame, by: list[str], strategies: dict[str, str]) -> DataFrame:
+    """One row per (strategy, row); ``strategies`` maps a name to its prediction column."""
+    return rows.select(
+        *by, "gender", "label", "score",
+        F.explode(
+            F.array(*[F.struct(F.lit(name).alias("strategy"), F.col(col).cast("int").alias("prediction"))
+                      for name, col in strategies.items()])
+        ).alias("s"),
+    ).select(*by, "s.strategy", "gender", "label", "score", "s.prediction")
+
+
 def threshold_mitigation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stored_scored(spark, data_dir)
     rules = mitigation.group_thresholds(rows, [MODEL], "gender")
     both = mitigation.apply_group_thresholds(rows, rules, [MODEL], "gender")
-    return strategy_report(both, [MODEL], {"baseline": "prediction", "group_thresholds": "mitigated_prediction"})
+    long = stack_strategies(both, [MODEL], {"baseline": "prediction", "group_thresholds": "mitigated_prediction"})
+    return strategy_long_report(long, [MODEL])
 
 
 def audit_table(rows: DataFrame, by: list[str], group: str = "gender") -> DataFrame:
