@@ -98,11 +98,11 @@ SELECT gender, CAST(count(*) AS BIGINT) AS rows FROM ({BUILD_COHORT_SQL}) c GROU
 
 BASE_RATES_SQL = f"""
 SELECT gender, CAST(count(*) AS BIGINT) AS n,
-       CAST(count_if(label IN (0, 1)) AS BIGINT) AS labelled,
-       CAST(count_if(label = 1) AS BIGINT) AS pos,
-       CAST(count_if(label IS NULL OR label NOT IN (0, 1)) AS BIGINT) AS other_label,
-       CASE WHEN count_if(label IN (0, 1)) > 0
-            THEN CAST(count_if(label = 1) AS DOUBLE) / count_if(label IN (0, 1)) END AS base_rate
+       CAST(count(*) FILTER (WHERE label IN (0, 1)) AS BIGINT) AS labelled,
+       CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS pos,
+       CAST(count(*) FILTER (WHERE label IS NULL OR label NOT IN (0, 1)) AS BIGINT) AS other_label,
+       CASE WHEN count(*) FILTER (WHERE label IN (0, 1)) > 0
+            THEN CAST(count(*) FILTER (WHERE label = 1) AS DOUBLE) / count(*) FILTER (WHERE label IN (0, 1)) END AS base_rate
 FROM ({BUILD_COHORT_SQL}) c GROUP BY gender
 """
 

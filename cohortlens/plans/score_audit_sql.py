@@ -25,12 +25,12 @@ WHERE l.score IS NOT NULL AND NOT isnan(l.score)
 
 _COUNTS = """
 CAST(count(*) AS BIGINT) AS n,
-CAST(count_if(label = 1) AS BIGINT) AS pos,
-CAST(count_if(label = 1 AND prediction = 1) AS BIGINT) AS tp,
-CAST(count_if(label = 0 AND prediction = 1) AS BIGINT) AS fp,
-CAST(count_if(label = 1 AND prediction = 0) AS BIGINT) AS fn,
-CAST(count_if(label = 0 AND prediction = 0) AS BIGINT) AS tn,
-CAST(count_if(prediction = 1) AS BIGINT) AS pp
+CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS pos,
+CAST(count(*) FILTER (WHERE label = 1 AND prediction = 1) AS BIGINT) AS tp,
+CAST(count(*) FILTER (WHERE label = 0 AND prediction = 1) AS BIGINT) AS fp,
+CAST(count(*) FILTER (WHERE label = 1 AND prediction = 0) AS BIGINT) AS fn,
+CAST(count(*) FILTER (WHERE label = 0 AND prediction = 0) AS BIGINT) AS tn,
+CAST(count(*) FILTER (WHERE prediction = 1) AS BIGINT) AS pp
 """
 
 
@@ -110,7 +110,7 @@ SELECT {keys}, score, p, n,
        sum(p) OVER w AS tp, sum(n) OVER w AS fp,
        sum(p) OVER (PARTITION BY {keys}) AS pt, sum(n) OVER (PARTITION BY {keys}) AS nt
 FROM (
-  SELECT {keys}, score, count_if(label = 1) AS p, count_if(label = 0) AS n
+  SELECT {keys}, score, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n
   FROM ({APPLY_THRESHOLD_SQL}) s WHERE label IN (0, 1) GROUP BY {keys}, score
 ) pts
 WINDOW w AS (PARTITION BY {keys} ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
@@ -198,8 +198,8 @@ FROM ({APPLY_THRESHOLD_SQL}) s LEFT JOIN ({GROUP_THRESHOLDS_SQL}) g
 
 DAILY_AUDIT_SQL = f"""
 SELECT model_name, day, gender, CAST(count(*) AS BIGINT) AS n,
-       CAST(count_if(prediction = 1) AS DOUBLE) / count(*) AS positive_rate,
-       {_rate('count_if(label = 1 AND prediction = 1)', 'count_if(label = 1)')} AS tpr
+       CAST(count(*) FILTER (WHERE prediction = 1) AS DOUBLE) / count(*) AS positive_rate,
+       {_rate('count(*) FILTER (WHERE label = 1 AND prediction = 1)', 'count(*) FILTER (WHERE label = 1)')} AS tpr
 FROM (
   SELECT s.*, CAST(l.scored_at AS DATE) AS day
   FROM ({APPLY_THRESHOLD_SQL}) s JOIN ({LATEST_SCORES_SQL}) l ON s.hadm_id = l.hadm_id AND s.model_name = l.model_name
