@@ -98,7 +98,7 @@ def admissions_with_patients(patients: DataFrame, admissions: DataFrame, hot: li
     """Raw inner join on the person key as exact text, before any filtering."""
     a = admissions.select("subject_id", "hadm_id", "admittime", "dischtime", "hospital_expire_flag")
     p = patients.select("subject_id", "gender", "anchor_age")
-    joined = skew_split_join(a, p, "subject_id", hot=hot)
+    joined = skew_split_join(a, p, "subject_id", hot=hot, spread_by=["hadm_id"])
     return joined.select(
         "subject_id", "hadm_id", "gender", "anchor_age", "admittime", "dischtime", "hospital_expire_flag"
     )
@@ -123,7 +123,7 @@ def build_cohort(
     carry = list(carry)
     stays = typed_admissions(admissions, carry)
     people = eligible_patients(patients, groups, age_range)
-    joined = skew_split_join(stays, people, "subject_id", hot=hot)
+    joined = skew_split_join(stays, people, "subject_id", hot=hot, spread_by=["hadm_id"])
     return joined.select(
         "subject_id",
         "hadm_id",
@@ -161,7 +161,7 @@ def cohort_exclusions(patients: DataFrame, admissions: DataFrame, hot: list | No
         F.when(~F.coalesce(F.col("gender").isin(*GROUPS), F.lit(False)), F.lit("bad_gender"))
         .when(age.isNull() | ~age.between(lo, hi), F.lit("bad_age")),
     ).where(F.col("reason").isNotNull())
-    dropped_pairs = skew_split_join(a, bad_people, "subject_id", hot=hot).select(
+    dropped_pairs = skew_split_join(a, bad_people, "subject_id", hot=hot, spread_by=["hadm_id"]).select(
         "hadm_id", "subject_id", "gender", "anchor_age", "reason"
     )
     return null_subject.unionByName(no_patient).unionByName(dropped_pairs)

@@ -42,12 +42,15 @@ def skew_split_join(
     hot: list | None = None,
     salts: int = 32,
     min_share: float = 0.01,
+    spread_by: list[str] | None = None,
 ) -> DataFrame:
     """Inner join of ``large`` to ``small`` on ``key`` with hot keys split.
 
     ``hot`` lists the hot keys; None finds them with ``hot_keys``.  Rows of a
-    hot key are spread by a hash of all their columns, so a re-run task puts
-    every row where it went before.
+    hot key are spread by a hash of ``spread_by`` (default: all columns of
+    ``large``), so a re-run task puts every row where it went before.  Naming
+    a near-unique column keeps the hash from reading columns the query does
+    not otherwise need.
     """
     if hot is None:
         hot = hot_keys(large, key, min_share=min_share)
@@ -56,7 +59,7 @@ def skew_split_join(
     is_hot = F.col(key).isin(hot)
     cold = large.where(~is_hot).join(small.where(~is_hot), key, "inner")
     large_hot = large.where(is_hot).withColumn(
-        SALT, F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(salts))
+        SALT, F.pmod(F.xxhash64(*[F.col(c) for c in (spread_by or large.columns)]), F.lit(salts))
     )
     small_hot = small.where(is_hot).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     spread = large_hot.join(small_hot, [key, SALT], "inner").drop(SALT)
