@@ -208,3 +208,25 @@ def patient_duplicates(patients: DataFrame) -> DataFrame:
             ((F.col("n_gender") > 1) | (F.col("n_age") > 1)).alias("conflicting"),
         )
     )
+
+
+def stay_length_profile(cohort: DataFrame, group: str = "gender", accuracy: int = 10000) -> DataFrame:
+    """Per group and age band: stays with a length of stay, their mean and approximate quartiles.
+
+    Shows whether the main feature is distributed alike across groups.  The
+    quartiles are approximate (``percentile_approx``), so each group is one
+    mergeable sketch rather than a sort of its rows.
+    """
+    from cohortlens.operators.features import age_bucket_column
+
+    los = F.col("los_hours")
+    rows = cohort.where(los.isNotNull()).withColumn("age_bucket", age_bucket_column("age"))
+    quart = F.percentile_approx(los, [0.25, 0.5, 0.75], accuracy)
+    return rows.groupBy(group, "age_bucket").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.avg(los).alias("mean_los_hours"),
+        quart.alias("q"),
+    ).select(
+        group, "age_bucket", "stays", "mean_los_hours",
+        F.col("q")[0].alias("q1_los_hours"), F.col("q")[1].alias("median_los_hours"), F.col("q")[2].alias("q3_los_hours"),
+    )

@@ -98,6 +98,10 @@ def base_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.base_rates(cohort_with(spark, data_dir))
 
 
+def stay_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.stay_length_profile(cohort_with(spark, data_dir))
+
+
 def patient_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.patient_duplicates(inputs.patients(spark, data_dir))
 
