@@ -124,7 +124,10 @@ def upsert_current_stays(loads: DataFrame, path: str) -> DataFrame:
 def current_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort over the current version of each stay; overwrites the stored current cohort."""
     patients = inputs.patients(spark, data_dir)
-    current = V.latest_admission_versions(inputs.admissions(spark, data_dir))
+    # Versions are unique per (hadm_id, ingested_at), so merging only the
+    # columns the cohort reads picks the same rows and shuffles far less.
+    loads = inputs.admissions(spark, data_dir).select(*C.ADMISSION_COLUMNS, "ingested_at")
+    current = V.latest_admission_versions(loads)
     cohort = C.build_cohort(patients, current)
     path = workspace(spark, data_dir, "current_cohort")
     write_table(cohort, path)
