@@ -283,13 +283,13 @@ def mitigation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     calib = rows.where(F.col("part") == "calibration")
     test = rows.where(F.col("part") == "test")
     keep = ["hadm_id", "gender", "age", "label", "los_hours"]
-    base = fit_models(train)
-    cw = fit_models(
-        mitigation.attach_weights(train, mitigation.class_weights(train, "gender", "F", 2.0)), weight_col="weight"
-    )
-    rw = fit_models(
-        mitigation.attach_weights(train, mitigation.reweighing_weights(train, "gender")), weight_col="weight"
-    )
+    cw_rows = mitigation.attach_weights(train, mitigation.class_weights(train, "gender", "F", 2.0))
+    rw_rows = mitigation.attach_weights(train, mitigation.reweighing_weights(train, "gender"))
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        base_f = pool.submit(fit_models, train)
+        cw_f = pool.submit(fit_models, cw_rows, None, "weight")
+        rw_f = pool.submit(fit_models, rw_rows, None, "weight")
+        base, cw, rw = base_f.result(), cw_f.result(), rw_f.result()
     calib_scored = score_all(base, calib, keep).withColumnRenamed("probability", "score")
     rules = mitigation.group_thresholds(calib_scored, ["model_name"], "gender")
     base_test = score_all(base, test, keep).withColumnRenamed("probability", "score")
@@ -403,7 +403,7 @@ def _fold_scores(rows: DataFrame, jobs: Mapping[str, tuple[str, dict | None]], f
         model = M.fit(name, marked.where(F.col("fold") != k), params)
         return M.score(model, marked.where(F.col("fold") == k), name, keep).withColumn("job", F.lit(key))
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         parts = list(pool.map(run, tasks))
     out = parts[0]
     for p in parts[1:]:
