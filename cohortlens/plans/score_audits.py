@@ -7,6 +7,8 @@ gaps, tests and mitigations all read that one table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def stored_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports that take several aggregations over the scored rows read this
     copy, so the joins behind it run once and the lineage is cut.
     """
-    path = workspace(spark, data_dir, "scored")
+    path = workspace(spark, data_dir, "scored", uuid.uuid4().hex[:12])
     write_table(scored(spark, data_dir), path)
     return read_table(spark, path)
 
