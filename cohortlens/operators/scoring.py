@@ -41,8 +41,10 @@ def attach_scores(cohort: DataFrame, scores: DataFrame, threshold: float = 0.5,
     current = current.where(F.col("score").isNotNull() & ~F.isnan("score"))
     label = F.col("label") if positive == 1 else positive_label(F.col("label"), positive)
     joined = cohort.join(current, "hadm_id", "inner")
+    # Cohorts without the admissions row's race (a stored cohort) give NULL race.
+    race = F.col("race") if "race" in cohort.columns else F.lit(None).cast("string").alias("race")
     return joined.select(
-        "model_name", "hadm_id", "subject_id", "gender", "race", "age", "admittime",
+        "model_name", "hadm_id", "subject_id", "gender", race, "age", "admittime",
         label.alias("label"), "los_hours", "score",
         predict(F.col("score"), threshold).alias("prediction"),
     )

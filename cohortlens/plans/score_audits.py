@@ -221,8 +221,13 @@ def audit_table(rows: DataFrame, by: list[str], group: str = "gender") -> DataFr
 
 
 def audit_stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored-score audit report, also written as JSON."""
-    report = audit_table(stored_scored(spark, data_dir), [MODEL])
+    """The stored-score audit over the stored cohort table, also written as JSON."""
+    from cohortlens.plans.cohort_jobs import stored_cohort
+
+    rows = attach_scores(stored_cohort(spark, data_dir), inputs.risk_scores(spark, data_dir))
+    path = workspace(spark, data_dir, "scored", uuid.uuid4().hex[:12])
+    write_table(rows, path)
+    report = audit_table(read_table(spark, path), [MODEL])
     path = workspace(spark, data_dir, "stored_score_report")
     write_json_report(report, path)
     return report
