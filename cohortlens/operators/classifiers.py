@@ -2,7 +2,7 @@
 
 Each classifier is fitted together with the feature recipe as one Spark ML
 ``Pipeline``, so a saved model scores raw cohort rows.  Scoring turns the
-model output into the scored-table contract: ``probability`` (class 1),
+model output into the scored-table layout: ``probability`` (class 1),
 ``raw_score`` (the raw margin or vote for class 1) and a 0/1 ``prediction``
 that is 1 only when the probability exceeds 0.5.
 """

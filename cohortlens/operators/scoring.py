@@ -1,4 +1,4 @@
-"""The scored-table contract that joins cohorts and models to the audits.
+"""The scored-table layout that joins cohorts and models to the audits.
 
 A scored table has one row per (model, cohort row): model_name, the stay key,
 the protected attributes, label, a scalar ``score`` and a 0/1 ``prediction``.

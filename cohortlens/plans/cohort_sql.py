@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cohort jobs in ``cohort_jobs``.
+"""Expected-result SQL (DuckDB dialect) for the cohort jobs in ``cohort_jobs``.
 
 Each constant states, over the input tables registered as views under their
 own names, exactly what the matching job returns; the tests run both and

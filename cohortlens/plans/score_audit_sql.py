@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stored-score audits in ``score_audits``.
+"""Expected-result SQL (DuckDB dialect) for the stored-score audits in ``score_audits``.
 
 Each constant states exactly what the matching job returns over the input
 tables registered as views under their own names.  The curve queries use a

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature, split and weight jobs in ``training_jobs``,
+"""Expected-result SQL (DuckDB dialect) for the feature, split and weight jobs in ``training_jobs``,
 and for the widest race gaps in ``score_audits``.
 
 Each constant states exactly what the matching job returns over the input

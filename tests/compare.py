@@ -1,4 +1,4 @@
-"""Compare a Spark result with the DuckDB reference SQL as a multiset of rows."""
+"""Compare a Spark result with the DuckDB expected-result SQL as a multiset of rows."""
 
 from __future__ import annotations
 
