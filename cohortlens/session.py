@@ -27,15 +27,14 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The folder that ``spark.checkpoint.dir`` names, the same in every session.
 
-    Read from the session.  Only a local-mode session with no setting gets a
-    new folder, which is then registered as its checkpoint folder too.
+    The configured value itself is used, since the session's own checkpoint
+    folder below it changes with each start.  Only a local-mode session with no
+    setting gets a new folder, which then becomes its setting.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if not found:
-        found = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY)
+    found = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY)
     if found:
         return found.rstrip("/")
     if not sc.master.startswith("local"):
@@ -43,7 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
             f"{_CHECKPOINT_KEY} is not set; a cluster run needs a shared folder for stage outputs"
         )
     path = tempfile.mkdtemp(prefix="cohortlens-")
-    sc.setCheckpointDir(path)
+    spark.conf.set(_CHECKPOINT_KEY, path)
     return path
 
 
@@ -51,7 +50,9 @@ def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A folder for stored tables derived from the input folder ``data_dir``.
 
     Outputs of different inputs never share a folder, so stage tables of one
-    data set are not read back for another.
+    data set are not read back for another.  A path without a scheme is made
+    absolute first; a URI is taken as it is.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return "/".join([shared_dir(spark), "cohortlens", tag, *parts])
