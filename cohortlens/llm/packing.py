@@ -35,6 +35,7 @@ END_OF_DOCUMENT = 0
 VOCABULARY = "word_bpe_49k.json"
 
 _SPLIT_ONLY_BY_PYTHON = re.compile("[\x1c-\x1f]")
+_MARK_AFTER_WORD = re.compile(r"(?<=[a-z])([,.])(?=\s)")
 
 
 @cache
@@ -67,7 +68,8 @@ def token_ids(texts: list[str | None], tokenizer_file: str) -> tuple[np.ndarray,
     odd = [i for i, text in enumerate(texts) if _SPLIT_ONLY_BY_PYTHON.search(text)]
     for i in odd:
         plain[i] = ""
-    rows, counts = table.look_up([text.split() for text in plain])
+    # A mark is a word of its own to the vocabulary; set apart, far fewer words are distinct.
+    rows, counts = table.look_up([_MARK_AFTER_WORD.sub(r" \1", text).split() for text in plain])
     sizes, flat = table.columns
     starts = starts_of(sizes)
     taken = sizes[rows]

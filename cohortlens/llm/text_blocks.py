@@ -8,7 +8,7 @@ the block size and the longest single text, never on the partition.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,14 @@ def _arrow(values) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values)
 
 
+class _Numbers(dict):
+    """Gives each new key the next number."""
+
+    def __missing__(self, key) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class WordTable:
     """Numbers distinct words and keeps arrays with one row for each of them.
 
@@ -72,20 +80,16 @@ class WordTable:
 
     def __init__(self, compute: Callable[[list], tuple], limit: int = 300_000):
         self.compute, self.limit = compute, limit
-        self.known: dict = {}
+        self.known = _Numbers()
         self.columns: tuple = ()
 
     def look_up(self, texts: Sequence[Sequence]) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers of all words of all texts in order, and the words of each text."""
         if len(self.known) > self.limit:
-            self.known, self.columns = {}, ()
+            self.known, self.columns = _Numbers(), ()
         known, before = self.known, len(self.known)
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
-        rows = np.fromiter(
-            (known.setdefault(word, len(known)) for words in texts for word in words),
-            np.int64,
-            int(counts.sum()),
-        )
+        rows = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.int64, int(counts.sum()))
         if len(known) > before or not self.columns:
             new = self.compute(list(islice(known, before, None)))
             self.columns = tuple(map(np.concatenate, zip(self.columns, new))) if self.columns else new
