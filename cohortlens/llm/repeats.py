@@ -11,8 +11,7 @@ such a symbol stand for themselves.  Those candidates are then compared by
 their own words.  Spark counts names and windows; a passage that very many
 texts share is one count, and its rows can be split between tasks.
 
-Words and windows are compared by 64-bit hashes.  Texts are recompressed again
-where they are needed rather than stored, which costs time but no disk.
+Words and windows are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -154,18 +153,20 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         }
 
     table = WordTable(hash_words)
-    names = map_texts(docs, name_text, "hashes array<bigint>")
+    names = stored(map_texts(docs, name_text, "hashes array<bigint>"), "names")
     shared = seen_twice(names, "shared-names")
     texts = docs.select("doc_id", "text").join(listed_by_document(names, shared), "doc_id")
     texts = stored(texts, "texts-with-shared-names")
+    remove_stored(names, shared)
     windows = map_texts(texts, name_windows, "hashes array<bigint>", keep=["doc_id", "listed"])
+    windows = stored(windows.drop("listed"), "windows")
     repeated = seen_twice(windows, "repeated-windows")
     found = texts.drop("listed").join(listed_by_document(windows, repeated), "doc_id")
     changed = map_texts(
         found, cut, "whole_sha256 string, n_removed bigint, cut_text string, cut_sha256 string", keep=["doc_id", "listed"]
     )
     changed = stored(changed.drop("listed").dropDuplicates(["doc_id", "whole_sha256"]), "cut-texts")
-    remove_stored(shared, texts, repeated)
+    remove_stored(texts, windows, repeated)
     whole = map_texts(docs, summary, "n_words bigint, whole_sha256 string")
     return whole.join(changed, ["doc_id", "whole_sha256"], "left").select(
         "doc_id",
