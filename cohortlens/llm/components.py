@@ -9,31 +9,25 @@ from cohortlens.llm.storage import remove_stored, stored
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Columns id and root for every id in ``links`` (a, b); root is the smallest id reachable.
+    """Columns id and root for every id in ``links`` (a, b); root is the same for ids that links connect.
 
-    Each round every id takes the smallest root among its neighbours and then
-    the root of that root, so long chains shrink by half or more.
+    Each round every id joins its smallest neighbour if that is smaller, and the
+    links between the groups so formed go on to the next round.  A round at
+    least halves the ids that still have links, so few rounds are needed.
     """
-    both = stored(
-        links.select(F.col("a").alias("id"), F.col("b").alias("other"))
-        .union(links.select("b", "a"))
-        .where("id <> other")
-        .distinct(),
-        "links",
-    )
-    roots = stored(both.groupBy("id").agg(F.min("other").alias("root")).select("id", F.least("id", "root").alias("root")), "roots")
-    while True:
-        seen = both.join(roots.withColumnRenamed("id", "other"), "other").groupBy("id").agg(F.min("root").alias("near"))
-        nearer = stored(
-            roots.join(seen, "id").select("id", "root", F.least("root", "near").alias("next")), "roots"
-        )
-        up = nearer.select(F.col("id").alias("next"), F.col("next").alias("above"))
-        moved = stored(
-            nearer.join(up, "next", "left").select("id", "root", F.least("next", "above").alias("next")), "roots"
-        )
-        done = moved.where("next < root").isEmpty()
-        remove_stored(roots, nearer)
-        roots = moved.select("id", F.col("next").alias("root"))
-        if done:
-            remove_stored(both)
-            return roots
+    both = links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).where("a <> b").distinct()
+    left = stored(both, "links")
+    roots = stored(left.select(F.col("a").alias("id"), F.col("a").alias("root")).distinct(), "roots")
+    while not left.isEmpty():
+        joined = stored(left.groupBy("a").agg(F.min("b").alias("to")).select("a", F.least("a", "to").alias("to")), "joined")
+        above = joined.select(F.col("a").alias("to"), F.col("to").alias("top"))
+        joined_twice = stored(joined.join(above, "to").select("a", "top"), "joined")
+        moved = roots.join(joined_twice, roots.root == joined_twice.a, "left")
+        new_roots = stored(moved.select("id", F.coalesce("top", "root").alias("root")), "roots")
+        ends = left.join(joined_twice, "a").select(F.col("top").alias("new_a"), F.col("b").alias("a"))
+        ends = ends.join(joined_twice, "a").select(F.col("new_a").alias("a"), F.col("top").alias("b"))
+        new_left = stored(ends.where("a <> b").distinct(), "links")
+        remove_stored(left, roots, joined, joined_twice)
+        left, roots = new_left, new_roots
+    remove_stored(left)
+    return roots

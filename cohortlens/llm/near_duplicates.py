@@ -201,29 +201,29 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     sets = stored(shingles_of(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")), "shingles")
     remove_stored(keys, shared)
 
-    n_members = members.count()
-    placed = stored(members.withColumn("root", F.col("doc_id")), "placed")
-    links = classes = None
-    turn, hubs_help = 0, True
+    # Hubs join large groups at a cost of about one pair a text: first among the
+    # texts that have their smallest band key in common, then in whole bands
+    # while that at least halves the pairs left between classes.  Those left at the
+    # end are all compared, so every candidate pair is in one class or verified.
+    placed = members.groupBy("doc_id").agg(F.min("key").alias("key")).withColumn("root", F.col("doc_id"))
+    pairs, turn, last = hub_pairs(placed, 0), 0, False
+    links, between = None, float("inf")
     while True:
-        # Hubs join large groups at a cost of one pair a text; what is left to
-        # compare across classes is then listed in full.
-        by_hub = hubs_help and (turn == 0 or count_cross_pairs(placed) > 4 * n_members)
-        pairs = hub_pairs(placed, turn) if by_hub else cross_pairs(placed)
         more = stored(verified(pairs, sets, similarity), "similar")
-        turn, found_none = turn + 1, more.isEmpty()
-        if found_none and not by_hub:
-            break
-        hubs_help = not (by_hub and found_none)
-        if found_none:
-            continue
         links = more if links is None else links.union(more)
-        classes = components(links)
-        remove_stored(placed)
-        placed = members.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        placed = stored(placed.withColumn("root", F.coalesce("root", "doc_id")), "placed")
-    if classes is None:
-        classes = members.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("root")).limit(0)
+        if last:
+            break
+        classes = components(links).withColumnRenamed("id", "doc_id")
+        placed = stored(
+            members.join(classes, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")), "placed"
+        )
+        turn += 1
+        before, between = between, count_cross_pairs(placed)
+        last = between > before / 2 or not between
+        pairs = cross_pairs(placed) if last else hub_pairs(placed, turn)
+    groups = components(links)
+    smallest = groups.groupBy("root").agg(F.min("id").alias("first"))
+    classes = stored(groups.join(smallest, "root").select("id", F.col("first").alias("root")), "classes")
 
     class_of = F.coalesce("root", "text_id")
     text_classes = stored(
