@@ -95,8 +95,8 @@ def fit_rates(
 ) -> DataFrame:
     """Add ``rate`` to a table of n_tokens and p, for domain token totals in the given shares.
 
-    The totals aimed at are the largest that need no document more than once on
-    average.  Rounds end once every total is within ``tolerance`` of the whole,
+    The totals aimed at are the largest that the documents can supply within the
+    limit on rates.  Rounds end once every total is within ``tolerance`` of the whole,
     or when the best reachable mix stops improving.
     """
     domains = range(len(shares))
@@ -109,8 +109,11 @@ def fit_rates(
 
     have = totals([]) if max_rate >= 1 else [x / max_rate for x in totals([])]
     whole = min((n / share for n, share in zip(have, shares) if share > 0 and n > 0), default=0.0)
-    aims, steps, now, last_gap = [share * whole for share in shares], [], have, float("inf")
+    steps, now, last_gap = [], have, float("inf")
     for _ in range(rounds if whole else 0):
+        # Rates have a limit, so a domain may fall short; the aims then follow the mix down.
+        whole = min(whole, sum(now)) or whole
+        aims = [share * whole for share in shares]
         gap = max(abs(s - aim) for s, aim in zip(now, aims)) / whole
         if gap <= tolerance or last_gap - gap < tolerance / 20:
             break
