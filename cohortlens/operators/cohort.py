@@ -43,10 +43,10 @@ def required_columns(patients: DataFrame, admissions: DataFrame) -> list[tuple[s
 
 def assert_required_columns(patients: DataFrame, admissions: DataFrame) -> None:
     """Raise ``ValueError`` naming the missing columns, patients first."""
-    for table in ("patients", "admissions"):
-        missing = [c for t, c, _, ok in required_columns(patients, admissions) if t == table and not ok]
-        if missing:
-            raise ValueError(f"{table} is missing required columns: {missing}")
+    found = required_columns(patients, admissions)
+    missing = {table: [c for t, c, _, present in found if t == table and not present] for table in ("patients", "admissions")}
+    if any(missing.values()):
+        raise ValueError("; ".join(f"{t} is missing required columns: {names}" for t, names in missing.items() if names))
 
 
 def required_columns_table(patients: DataFrame, admissions: DataFrame) -> DataFrame:

@@ -154,12 +154,17 @@ def append_cohort_window(
 
     The rows land in a folder named for their window, so a rerun of the same
     window replaces its own rows and never doubles them; ``until`` becomes the
-    new mark only after that write succeeds.  Returns the rows of this window.
+    new mark only after that write succeeds.  Returns the rows of this window:
+    none, and the mark stays, if ``until`` is not after the stored mark.
     """
     spark = patients.sparkSession
     marks = f"{path.rstrip('/')}/_marks"
     since = snapshots.committed_mark(spark, marks)
     rows = incremental_cohort_rows(patients, admissions, since, until, hot=hot)
+    if since is not None:
+        times = F.lit(until).cast("timestamp") > F.lit(since).cast("timestamp")
+        if not spark.range(1).select(times).first()[0]:
+            return rows.limit(0)
     tag = f"{since or 'start'}__{until}".replace(" ", "T").replace(":", "")
     write_table(rows, f"{path.rstrip('/')}/rows/window={tag}")
     snapshots.commit(spark.range(0).select(F.lit(until).alias("until")), marks, mark=until)
