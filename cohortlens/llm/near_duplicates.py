@@ -7,13 +7,17 @@ arrived first.  Two signatures agree in a slot with the probability Jaccard
 similarity of the two texts.  A shingle stops once its next arrival comes after
 every slot's first, so long texts cost about one arrival per shingle.
 
-Texts that agree in a whole band of slots are candidates.  A link is a
-candidate pair whose shingle sets have a Jaccard similarity of at least 0.8,
-and a class is what links connect.  Equal texts are reduced to one beforehand.
-In a band that many texts share, the texts of each class are first compared
-with one hub; texts that end in one class need no comparison with each other,
-and all candidate pairs across classes are then verified, so no link between
-classes is lost and no group is expanded into all its pairs.
+Texts that agree in a whole band of slots go on to verification.  A link is a
+pair whose shingle sets have a Jaccard similarity of at least 0.8, and a class
+is what links connect.  Equal texts are reduced to one beforehand.
+
+Very many texts can share a band because they quote one passage, so pairs are
+not made from bands.  Two sets that are similar enough must share one of their
+rarest shingles; how many of these to look at follows from the two sizes.  Each
+text is first compared with the most typical text among those that share a rare
+shingle, which joins large groups of copies at about one pair a copy.  Then all
+pairs of different classes that share a rare shingle are verified, so no link
+between classes is lost and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import components
@@ -33,6 +37,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 20, 4
 
+#: Set sizes are cut into cells this wide on a log scale.
+SIZE_CELL = 0.03
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -115,17 +122,16 @@ def sketches(docs: DataFrame, bands: int = BANDS, band_slots: int = BAND_SLOTS)
 
 
 def shingles_of(docs: DataFrame) -> DataFrame:
-    """Per document its distinct shingles as 32-bit hashes."""
+    """Per document its distinct shingles as 64-bit hashes."""
 
     def run(block: pa.RecordBatch) -> dict:
         texts = [(text or "").lower().split() for text in block.column(1).to_pylist()]
         rows, counts = table.look_up(texts)
         text, shingles, _ = shingle_sets(table.columns[0][rows], counts)
-        short = (shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
-        return {"shingles": _list(short, np.bincount(text, minlength=len(texts)))}
+        return {"shingles": _list(shingles.view(np.int64), np.bincount(text, minlength=len(texts)))}
 
     table = WordTable(hash_words)
-    return map_texts(docs, run, "shingles array<int>")
+    return map_texts(docs, run, "shingles array<bigint>")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -145,30 +151,59 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def hub_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """In each band key, pairs of a text of one class with one text of each other class.
+def shared_shingles(sets: DataFrame) -> DataFrame:
+    """Per document its set size n, its shingles that other documents have too, rarest first, and how typical it is.
 
-    The class in the middle is drawn by hash, another one each ``turn``.
+    A text is typical if many of its shingles are frequent.  Texts that share nothing are left out.
     """
-    delegates = stored(members.groupBy("key", "root").agg(F.min("doc_id").alias("b")), "delegates")
-    hubs = stored(
-        delegates.groupBy("key")
-        .agg(F.min_by("b", F.xxhash64("root", F.lit(turn))).alias("a"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1"),
-        "hubs",
+    rows = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = stored(rows.groupBy("shingle").count().where("count > 1"), "shingle-counts")
+    ranked = rows.join(counts, "shingle").groupBy("doc_id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("ranked"),
+        (F.sum(F.log("count")) / F.col("n")).alias("typical"),
     )
-    return delegates.join(hubs, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return ranked.select("doc_id", "n", "typical", F.col("ranked.shingle").alias("shared"))
+
+
+def rarest(needed: Column) -> Column:
+    """The shared shingles among as many rarest ones as a text must look at to share ``needed`` with another.
+
+    Shingles that no other text has are the rarest of all and use up places.
+    """
+    places = F.size("shared") - needed + 1
+    return F.slice("shared", F.lit(1), F.greatest(places, F.lit(0)).cast("int"))
+
+
+def hub_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """Each text with the most typical one of those that share a rare shingle with it."""
+    needed = F.ceil(similarity * F.col("n") - 1e-6)
+    rows = stored(texts.select("doc_id", "typical", F.explode(rarest(needed)).alias("key")), "rare-shingles")
+    hubs = rows.groupBy("key").agg(F.max_by("doc_id", F.struct("typical", "doc_id")).alias("hub"))
+    a, b = F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")
+    return rows.join(hubs, "key").where("doc_id <> hub").select(a, b).distinct()
+
+
+def size_keys(texts: DataFrame, similarity: float) -> DataFrame:
+    """doc_id and keys such that any two texts at least ``similarity`` alike have one in common.
+
+    A key is a rare shingle with the size cells of both texts.  The closer the
+    sizes, the more shingles must be shared and the fewer rare ones matter.
+    """
 
+    def cell(size: Column, slack: float = 0) -> Column:
+        return F.floor(F.log(size) / SIZE_CELL + slack)
 
-def count_cross_pairs(members: DataFrame) -> int:
-    """How many rows ``cross_pairs`` makes before it drops repeated ones."""
-    sizes = members.groupBy("key", "root").count()
-    by_key = sizes.groupBy("key").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("own"))
-    return by_key.agg(F.sum((F.col("n") * F.col("n") - F.col("own")) / 2)).first()[0] or 0
+    n = F.col("n")
+    cells = F.sequence(cell(similarity * n, -1e-6), cell(n / similarity, 1e-6))
+    other = F.greatest(F.exp(F.col("cell") * SIZE_CELL), similarity * n)
+    needed = F.ceil(similarity / (1 + similarity) * (n + other) - 1e-6)
+    rows = texts.select("doc_id", "n", "shared", F.explode(cells).alias("cell"))
+    rows = rows.select("doc_id", "cell", cell(n).alias("own"), F.explode(rarest(needed)).alias("shingle"))
+    return rows.select("doc_id", F.xxhash64("shingle", F.least("cell", "own"), F.greatest("cell", "own")).alias("key"))
 
 
 def cross_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of texts of different classes that share a band key."""
+    """All pairs of texts of different classes that share a key."""
     classes = members.select("key", "root").distinct()
     several = classes.groupBy("key").agg(F.collect_set("root").alias("roots")).where("size(roots) > 1")
     one = several.select("key", "roots", F.explode("roots").alias("root"))
@@ -196,31 +231,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     )
     keys = stored(keys, "bands")
     shared = stored(keys.groupBy("key").count().where("count > 1").select("key"), "shared-bands")
-    members = stored(keys.join(shared, "key"), "band-members")
-    candidates = members.select("doc_id").distinct()
+    candidates = keys.join(shared, "key").select("doc_id").distinct()
     sets = stored(shingles_of(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")), "shingles")
     remove_stored(keys, shared)
 
-    # Hubs join large groups at a cost of about one pair a text: first among the
-    # texts that have their smallest band key in common, then in whole bands
-    # while that at least halves the pairs left between classes.  Those left at the
-    # end are all compared, so every candidate pair is in one class or verified.
-    placed = members.groupBy("doc_id").agg(F.min("key").alias("key")).withColumn("root", F.col("doc_id"))
-    pairs, turn, last = hub_pairs(placed, 0), 0, False
-    links, between = None, float("inf")
-    while True:
-        more = stored(verified(pairs, sets, similarity), "similar")
-        links = more if links is None else links.union(more)
-        if last:
-            break
-        classes = components(links).withColumnRenamed("id", "doc_id")
-        placed = stored(
-            members.join(classes, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")), "placed"
-        )
-        turn += 1
-        before, between = between, count_cross_pairs(placed)
-        last = between > before / 2 or not between
-        pairs = cross_pairs(placed) if last else hub_pairs(placed, turn)
+    texts_left = stored(shared_shingles(sets), "shared-shingles")
+    near_hub = stored(verified(hub_pairs(texts_left, similarity), sets, similarity), "similar")
+    joined = components(near_hub).withColumnRenamed("id", "doc_id")
+    placed = size_keys(texts_left, similarity).join(joined, "doc_id", "left")
+    placed = stored(placed.select("key", "doc_id", F.coalesce("root", "doc_id").alias("root")), "placed")
+    several = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    pairs = cross_pairs(stored(placed.join(several.select("key"), "key"), "placed"))
+    links = near_hub.union(stored(verified(pairs, sets, similarity), "similar"))
     groups = components(links)
     smallest = groups.groupBy("root").agg(F.min("id").alias("first"))
     classes = stored(groups.join(smallest, "root").select("id", F.col("first").alias("root")), "classes")
