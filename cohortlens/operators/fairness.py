@@ -113,6 +113,25 @@ def fairness_gaps(
     return wide.select(*by, *gaps)
 
 
+def equalized_odds_gap(gaps: DataFrame, by: Sequence[str] = ("model_name",)) -> DataFrame:
+    """The larger of the true and false positive rate gaps of ``fairness_gaps``."""
+    return gaps.select(*by, F.greatest("equal_opportunity_gap", "fpr_gap").alias("equalized_odds_gap"))
+
+
+def calibration(scored: DataFrame, by: Sequence[str] = ("model_name", "gender")) -> DataFrame:
+    """Observed outcome rate against mean score in ten equal score bins, for rows with label 0 or 1.
+
+    Bin k holds scores from k / 10 up to the next bin; the outer bins also take scores outside [0, 1].
+    """
+    edges = [(F.col("score") >= k / 10).cast("int") for k in range(1, 10)]
+    rows = scored.where(F.col("label").isin(0, 1)).withColumn("bin", sum(edges[1:], edges[0]))
+    return rows.groupBy(*by, "bin").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("observed_rate"),
+    )
+
+
 def pooled_z(x_a: Column, m_a: Column, x_b: Column, m_b: Column) -> Column:
     """Pooled two-proportion z statistic; NULL for an empty group or zero variance."""
     xa, ma, xb, mb = (c.cast("double") for c in (x_a, m_a, x_b, m_b))

@@ -83,6 +83,18 @@ def gaps_sql(keys: str, metrics: str) -> str:
 
 FAIRNESS_GAPS_SQL = gaps_sql("model_name", GROUP_METRICS_SQL)
 
+EQUALIZED_ODDS_GAP_SQL = f"""
+SELECT model_name, greatest(equal_opportunity_gap, fpr_gap) AS equalized_odds_gap FROM ({FAIRNESS_GAPS_SQL}) g
+"""
+
+CALIBRATION_BY_GROUP_SQL = f"""
+SELECT model_name, gender, bin, count(*) AS n, avg(score) AS mean_score, avg(label) AS observed_rate
+FROM (
+  SELECT s.*, CAST((SELECT count(*) FROM range(1, 10) k(i) WHERE s.score >= i / 10.0::DOUBLE) AS INTEGER) AS bin
+  FROM ({APPLY_THRESHOLD_SQL}) s WHERE label IN (0, 1)
+) b GROUP BY model_name, gender, bin
+"""
+
 _YEARLY = f"SELECT *, CAST(year(admittime) AS INTEGER) AS year FROM ({APPLY_THRESHOLD_SQL}) s"
 
 GAP_TREND_BY_YEAR_SQL = f"""

@@ -86,6 +86,14 @@ def fairness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return fairness.fairness_gaps(metrics, [MODEL])
 
 
+def equalized_odds_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fairness.equalized_odds_gap(fairness_gaps(spark, data_dir), [MODEL])
+
+
+def calibration_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fairness.calibration(scored(spark, data_dir), [MODEL, "gender"])
+
+
 def max_pairwise_gaps(spark: SparkSession, data_dir: str, min_n: int = 100) -> DataFrame:
     metrics = fairness.group_metrics(scored(spark, data_dir), [MODEL, "race"])
     return fairness.max_pairwise_gaps(metrics, "race", [MODEL], min_n=min_n)

@@ -203,3 +203,10 @@ def test_hash_split_is_stable_and_complete(spark):
     assert abs(share - 0.2) <= 3 * (0.16 / 5000) ** 0.5 + 1 / 5000
     folds = rows.select(fold_of("hadm_id").alias("f")).groupBy("f").count().collect()
     assert sorted(r["f"] for r in folds) == [0, 1, 2, 3, 4]
+
+
+def test_calibration_bins_include_their_lower_edge(spark):
+    rows = [("m", "F", 0.3, 1), ("m", "F", 0.35, 0), ("m", "F", 1.0, 1), ("m", "F", 0.29, None)]
+    scored = spark.createDataFrame(rows, "model_name string, gender string, score double, label int")
+    got = {r.bin: (r.n, r.observed_rate) for r in fairness.calibration(scored).collect()}
+    assert got == {3: (2, 0.5), 9: (1, 1.0)}
