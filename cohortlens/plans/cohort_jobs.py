@@ -8,7 +8,6 @@ next stage starts from stored rows rather than re-running the lineage.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +15,11 @@ from pyspark.sql import functions as F
 from cohortlens.operators import cohort as C
 from cohortlens.operators.features import age_bucket_column
 from cohortlens.operators import versions as V
-from cohortlens.operators.joins import hot_keys
 from cohortlens.plans import inputs
 from cohortlens.session import workspace
 from cohortlens.sources import snapshots
-from cohortlens.sources.tables import read_table, write_table
+from cohortlens.sources.provenance import current_table, files_state, record_source
+from cohortlens.sources.tables import read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -29,13 +28,20 @@ def cohort_path(spark: SparkSession, data_dir: str) -> str:
     return workspace(spark, data_dir, "cohort")
 
 
+def cohort_inputs(spark: SparkSession, data_dir: str) -> str:
+    """The present state of the files that the cohort is built from."""
+    return files_state(spark, *(table_path(data_dir, f"{name}.parquet") for name in ("patients", "admissions")))
+
+
 def build_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, build and overwrite the stored cohort; log total and per-gender counts."""
+    state = cohort_inputs(spark, data_dir)
     patients = inputs.patients(spark, data_dir)
     admissions = inputs.admissions(spark, data_dir)
     cohort = C.build_cohort(patients, admissions)
     path = cohort_path(spark, data_dir)
     write_table(cohort, path)
+    record_source(spark, path, state)
     stored = read_table(spark, path)
     counts = {r["gender"]: r["rows"] for r in C.group_sizes(stored).collect()}
     log.info("cohort rows: total %s, per gender %s", counts.pop(None, 0), counts)
@@ -43,12 +49,9 @@ def build_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored cohort table, built first when it does not exist yet."""
-    path = cohort_path(spark, data_dir)
-    try:
-        return read_table(spark, path)
-    except Exception:
-        return build_cohort(spark, data_dir)
+    """The stored cohort table, built first when missing or older than its inputs."""
+    stored = current_table(spark, cohort_path(spark, data_dir), cohort_inputs(spark, data_dir))
+    return build_cohort(spark, data_dir) if stored is None else stored
 
 
 def cohort_with(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
@@ -152,9 +155,9 @@ def append_cohort_window(
 ) -> DataFrame:
     """Append the rows loaded since the stored high-water mark up to ``until``.
 
-    The rows land in a folder named for their window, so a rerun of the same
-    window replaces its own rows and never doubles them; ``until`` becomes the
-    new mark only after that write succeeds.  Returns the rows of this window:
+    The rows land in a folder named for the mark they start from, so a run after
+    a stop replaces what the stopped one left and never doubles rows; ``until``
+    becomes the new mark only after that write succeeds.  Returns the rows of this window:
     none, and the mark stays, if ``until`` is not after the stored mark.
     """
     spark = patients.sparkSession
@@ -165,32 +168,26 @@ def append_cohort_window(
         times = F.lit(until).cast("timestamp") > F.lit(since).cast("timestamp")
         if not spark.range(1).select(times).first()[0]:
             return rows.limit(0)
-    tag = f"{since or 'start'}__{until}".replace(" ", "T").replace(":", "")
+    tag = f"from-{since or 'start'}".replace(" ", "T").replace(":", "")
     write_table(rows, f"{path.rstrip('/')}/rows/window={tag}")
     snapshots.commit(spark.range(0).select(F.lit(until).alias("until")), marks, mark=until)
     return read_table(spark, f"{path.rstrip('/')}/rows/window={tag}")
 
 
-def incremental_cohort_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the loads to a new incremental cohort one calendar year of loads at a time.
+def incremental_cohort_append(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Append the loads since the last call, up to ``until``, and return the whole appended table.
 
-    Each run starts a new table, then appends consecutive yearly windows of
-    ``ingested_at`` up to the last load; the returned table is the union of
-    the appended windows, which equals the cohort of all loads.
+    ``until`` is the last load time unless given.  The table and its mark are
+    kept between calls and sessions; a call with nothing new changes neither.
     """
     patients = inputs.patients(spark, data_dir)
     admissions = inputs.admissions(spark, data_dir)
-    fmt = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    bounds = admissions.agg(
-        F.min(F.year("ingested_at")).alias("first_year"),
-        F.date_format(F.max("ingested_at"), fmt).alias("last"),
-    ).first()
-    base = workspace(spark, data_dir, "incremental_cohort", uuid.uuid4().hex[:12])
-    if bounds["last"] is None:
-        return incremental_cohort_rows(patients, admissions, until="0001-01-01 00:00:00", hot=[])
-    hot = hot_keys(admissions, "subject_id")
-    last_year = int(bounds["last"][:4])
-    edges = [f"{y + 1:04d}-01-01 00:00:00" for y in range(bounds["first_year"], last_year)]
-    for until in [*edges, bounds["last"]]:
-        append_cohort_window(patients, admissions, base, until, hot=hot)
+    if until is None:
+        last = F.date_format(F.max("ingested_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        until = admissions.select(last.alias("last")).first()["last"]
+    base = workspace(spark, data_dir, "incremental_cohort")
+    if until is not None:
+        append_cohort_window(patients, admissions, base, until)
+    elif snapshots.committed_mark(spark, f"{base}/_marks") is None:
+        return incremental_cohort_rows(patients, admissions)
     return read_table(spark, f"{base}/rows").drop("window")

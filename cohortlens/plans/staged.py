@@ -1,62 +1,37 @@
 """The staged run (cohort -> features -> models) that resumes after a stop.
 
 Each stage writes its output under the shared folder before the next one
-starts.  On a new start, a stage whose output is already stored is reused
-rather than recomputed, so a run stopped at any point continues from the
-first stage that did not finish.
+starts, and records which files it was built from.  On a new start, a stage
+whose output is finished and whose input has not changed since is reused, so a
+run continues from the first stage that is missing or out of date.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators.classifiers import MODEL_NAMES
 from cohortlens.plans import cohort_jobs, training_jobs
-from cohortlens.session import configure, workspace
+from cohortlens.session import configure
+from cohortlens.sources.provenance import built_from, files_state
 from cohortlens.sources.tables import read_table
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return read_table(spark, path)
-    except Exception:
-        return None
-
-
-def _models_stored(spark: SparkSession, data_dir: str) -> bool:
-    try:
-        for name in MODEL_NAMES:
-            PipelineModel.load(workspace(spark, data_dir, "models", name))
-        read_table(spark, workspace(spark, data_dir, "predictions"))
-        return True
-    except Exception:
-        return False
-
-
 def staged_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run or reuse each stage; one row per stage: stage, status, rows, path."""
     configure(spark)
-    report = []
     cohort_path = cohort_jobs.cohort_path(spark, data_dir)
-    cohort = _stored(spark, cohort_path)
-    status = "reused" if cohort is not None else "ran"
-    if cohort is None:
-        cohort = cohort_jobs.build_cohort(spark, data_dir)
-    report.append(("cohort", status, cohort.count(), cohort_path))
-
     features_path = training_jobs.features_path(spark, data_dir)
-    features = None if status == "ran" else _stored(spark, features_path)
-    status = "reused" if features is not None else "ran"
-    if features is None:
-        features = training_jobs.featurize_stage(spark, data_dir)
-    report.append(("features", status, features.count(), features_path))
-
-    predictions_path = workspace(spark, data_dir, "predictions")
-    if status == "reused" and _models_stored(spark, data_dir):
-        status = "reused"
-    else:
-        training_jobs.train_stage(spark, data_dir)
-        status = "ran"
-    report.append(("models", status, read_table(spark, predictions_path).count(), predictions_path))
+    predictions_path = training_jobs.predictions_path(spark, data_dir)
+    stages = [
+        ("cohort", cohort_jobs.build_cohort, cohort_path, None),
+        ("features", training_jobs.featurize_stage, features_path, cohort_path),
+        ("models", training_jobs.train_stage, predictions_path, features_path),
+    ]
+    report = []
+    for name, run, path, source in stages:
+        state = files_state(spark, source) if source else cohort_jobs.cohort_inputs(spark, data_dir)
+        reused = built_from(spark, path, state)
+        if not reused:
+            run(spark, data_dir)
+        report.append((name, "reused" if reused else "ran", read_table(spark, path).count(), path))
     return spark.createDataFrame(report, "stage string, status string, rows bigint, path string")

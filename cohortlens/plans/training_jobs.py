@@ -24,9 +24,10 @@ from cohortlens.operators.cohort import build_cohort
 from cohortlens.operators.features import category_index as index_categories
 from cohortlens.operators.features import featurize, feature_recipe, one_hot
 from cohortlens.plans import inputs
-from cohortlens.plans.cohort_jobs import stored_cohort
+from cohortlens.plans.cohort_jobs import cohort_path, stored_cohort
 from cohortlens.plans.score_audits import audit_table, strategy_long_report
 from cohortlens.session import workspace
+from cohortlens.sources.provenance import built_from, current_table, files_state, record_source
 from cohortlens.sources.tables import read_table, write_json_report, write_table
 
 log = logging.getLogger(__name__)
@@ -43,9 +44,11 @@ def features_path(spark: SparkSession, data_dir: str) -> str:
 
 def featurize_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the stored cohort, write the feature table, log a five-row preview."""
-    table = featurize(stored_cohort(spark, data_dir))
+    cohort = stored_cohort(spark, data_dir)
+    state = files_state(spark, cohort_path(spark, data_dir))
     path = features_path(spark, data_dir)
-    write_table(table, path)
+    write_table(featurize(cohort), path)
+    record_source(spark, path, state)
     stored = read_table(spark, path)
     for row in preview(stored).collect():
         log.info("feature row: %s", row.asDict())
@@ -53,11 +56,11 @@ def featurize_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table, built first when it does not exist yet."""
-    try:
-        return read_table(spark, features_path(spark, data_dir))
-    except Exception:
-        return featurize_stage(spark, data_dir)
+    """The stored feature table, built first when missing or older than the cohort."""
+    stored_cohort(spark, data_dir)
+    state = files_state(spark, cohort_path(spark, data_dir))
+    stored = current_table(spark, features_path(spark, data_dir), state)
+    return featurize_stage(spark, data_dir) if stored is None else stored
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,16 +160,32 @@ def _test_areas(scored: DataFrame, by: list[str]) -> DataFrame:
     return curves.areas(scored, by, score="probability")
 
 
+def predictions_path(spark: SparkSession, data_dir: str) -> str:
+    return workspace(spark, data_dir, "predictions")
+
+
+def models_current(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the saved models and their predictions come from the stored features.
+
+    The predictions are written last, so their record vouches for the models too.
+    """
+    stored_features(spark, data_dir)
+    state = files_state(spark, features_path(spark, data_dir))
+    return built_from(spark, predictions_path(spark, data_dir), state)
+
+
 def train_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split stored features, fit the three models, save them and the test predictions."""
     rows = labelled(stored_features(spark, data_dir))
+    state = files_state(spark, features_path(spark, data_dir))
     train, test = splits.split(rows, "hadm_id", TEST_FRACTION, SEED)
     models = fit_models(train)
     for name, model in models.items():
         model.write().overwrite().save(workspace(spark, data_dir, "models", name))
     keep = ["hadm_id", "subject_id", "gender", "age", "label", "los_hours"]
-    preds_path = workspace(spark, data_dir, "predictions")
+    preds_path = predictions_path(spark, data_dir)
     write_table(score_all(models, test, keep), preds_path, partition_by=["model_name"])
+    record_source(spark, preds_path, state)
     preds = read_table(spark, preds_path)
     sizes = rows.agg(
         F.count_if(~splits.is_test("hadm_id", TEST_FRACTION, SEED)).alias("n_train"),
@@ -183,12 +202,10 @@ def train_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> dict[str, PipelineModel]:
-    """The three models saved by ``train_stage``, training them first if missing."""
-    try:
-        return {n: PipelineModel.load(workspace(spark, data_dir, "models", n)) for n in M.MODEL_NAMES}
-    except Exception:
+    """The three models saved by ``train_stage``, trained first when missing or older than the features."""
+    if not models_current(spark, data_dir):
         train_stage(spark, data_dir)
-        return {n: PipelineModel.load(workspace(spark, data_dir, "models", n)) for n in M.MODEL_NAMES}
+    return {n: PipelineModel.load(workspace(spark, data_dir, "models", n)) for n in M.MODEL_NAMES}
 
 
 def score_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
