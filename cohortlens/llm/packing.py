@@ -21,6 +21,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,11 @@ from cohortlens.llm.text_blocks import WordTable, map_texts, starts_of, sum_by_t
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 VOCABULARY = "word_bpe_49k.json"
+KNOWN_WORDS = 800_000  # a worker's table of encoded words then takes about 150 MB
 
 _SPLIT_ONLY_BY_PYTHON = re.compile("[\x1c-\x1f]")
-_MARK_AFTER_WORD = re.compile(r"(?<=[a-z])([,.])(?=\s)")
+_BEYOND_LATIN = re.compile("[^\x00-\xff]")
+_MARK_AFTER_WORD = re.compile(r"(?<=[a-zß-öø-ÿ])(?=[^\w\s])")
 
 
 @cache
@@ -45,31 +48,51 @@ def _word_tokens(tokenizer_file: str) -> tuple:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    ends_word = np.zeros(1 + max(tokenizer.get_vocab().values()), bool)
+    ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def ids_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return sizes, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
+        return sizes, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
 
-    return tokenizer, WordTable(encode)
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Words of letters only end in one closing token each, so many can be encoded as one text.
+        letters = np.fromiter(map(str.isalpha, words), bool, len(words))
+        plain = list(compress(words, letters))
+        _, ids = ids_of([" ".join(plain[at : at + 100]) for at in range(0, len(plain), 100)])
+        ends = np.flatnonzero(ends_word[ids]) + 1
+        if len(ends) != len(plain):
+            return ids_of(words)
+        other_sizes, other_ids = ids_of(list(compress(words, ~letters)))
+        sizes = np.empty(len(words), np.int64)
+        sizes[letters], sizes[~letters] = np.diff(ends, prepend=0), other_sizes
+        own = np.repeat(letters, sizes)
+        merged = np.empty(len(own), np.uint32)
+        merged[own], merged[~own] = ids, other_ids
+        return sizes, merged
+
+    return tokenizer, WordTable(encode, limit=KNOWN_WORDS)
 
 
 def token_ids(texts: list[str | None], tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end, each text closed by an end mark, and the ids of each.
 
     The vocabulary splits at white space before anything else, so a text's ids
-    are those of its words; each distinct word is encoded once per worker.
+    are those of its words; each distinct word is encoded once per worker.  Marks after
+    a word are words of their own to the vocabulary, and are set apart here too.
     """
     tokenizer, table = _word_tokens(tokenizer_file)
     texts = [text or "" for text in texts]
-    # Lower case means nothing to this vocabulary, but letters outside ASCII may
-    # change with their neighbours, and special tokens are matched by case.
-    plain = [t.lower() if t.isascii() and "<|" not in t else t for t in texts]
+    # The vocabulary lowers all letters itself.  Doing so first leaves fewer distinct
+    # words; beyond Latin-1 letters may change with their neighbours, and special
+    # tokens are matched by case, so such texts stay as they are.
+    latin = [not ("<|" in t or (not t.isascii() and _BEYOND_LATIN.search(t))) for t in texts]
+    plain = [_MARK_AFTER_WORD.sub(" ", t.lower()) if simple else t for t, simple in zip(texts, latin)]
     odd = [i for i, text in enumerate(texts) if _SPLIT_ONLY_BY_PYTHON.search(text)]
     for i in odd:
         plain[i] = ""
-    # A mark is a word of its own to the vocabulary; set apart, far fewer words are distinct.
-    rows, counts = table.look_up([_MARK_AFTER_WORD.sub(r" \1", text).split() for text in plain])
+    rows, counts = table.look_up([text.split() for text in plain])
     sizes, flat = table.columns
     starts = starts_of(sizes)
     taken = sizes[rows]
