@@ -63,6 +63,16 @@ def test_token_ids_match_the_tokenizer():
         assert part.tolist() == [*direct.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def test_marks_beside_letters_do_not_change_token_ids():
+    from tokenizers import Tokenizer
+
+    texts = ["Über. l'été, x's ß*** a_. ²b. µ. ª; 10.5%", "a.'s DON'T a''s ÿ… x", "ΑΣ. Σας, İx.", "a­. é.b,c ÷d×"]
+    ids, lengths = packing.token_ids(texts, TOKENIZER)
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids + [0] for text in texts]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+
+
 def test_packing_fills_sequences_without_gaps(make_docs):
     docs = make_docs([(i, text) for i, text in enumerate(ODD_TEXTS)] + [(100 + i, "word " * (37 * i % 400)) for i in range(90)])
     rows = packing.sequences(docs, TOKENIZER, 64).collect()
