@@ -52,13 +52,17 @@ def domain_posteriors(docs: DataFrame, domains_of: DataFrame, domains: list[str]
     """doc_id, n_tokens and p, the probability of each of ``domains`` in their order.
 
     The classifier learns from about ``per_domain`` labelled documents of each
-    domain.  With fewer than two domains among the labels nothing can be told
-    apart, and every document counts as the one found, or else as the first.
+    domain.  Its probabilities are then scaled from the shares of the sample to
+    those of all labels, so they do not depend on how many labels there are.
+
+    With fewer than two domains among the labels nothing can be told apart, and
+    every document counts as the one found, or else as the first.
     """
     known = domains_of.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull())
     chosen = stored(class_sample(known, "domain", per_domain), "labelled")
     index = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    found = sorted(row[0] for row in chosen.select(index).distinct().collect())
+    drawn = {row[0]: row[1] for row in chosen.groupBy("domain").count().collect()}
+    found = sorted(map(domains.index, drawn))
     if len(found) < 2:
         one = found[0] if found else 0
         p = F.array(*(F.lit(float(k == one)) for k in range(len(domains))))
@@ -74,7 +78,11 @@ def domain_posteriors(docs: DataFrame, domains_of: DataFrame, domains: list[str]
         "doc_id", "n_tokens", vector_to_array("probability").alias("p")
     )
     padded = F.slice(F.concat("p", F.array_repeat(F.lit(0.0), len(domains))), 1, len(domains))
-    return scored.select("doc_id", "n_tokens", padded.alias("p"))
+    sizes = {row[0]: row[1] for row in known.groupBy("domain").count().collect()}
+    scale = F.array(*(F.lit(sizes[d] / drawn[d] if d in drawn else 0.0) for d in domains))
+    scaled = scored.select("doc_id", "n_tokens", F.zip_with(padded, scale, lambda x, by: x * by).alias("p"))
+    whole = F.aggregate("p", F.lit(0.0), lambda total, x: total + x)
+    return scaled.select("doc_id", "n_tokens", F.transform("p", lambda x: x / whole).alias("p"))
 
 
 def rate_of(p: Column, steps: list[list[float]], max_rate: float) -> Column:
