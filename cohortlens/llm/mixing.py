@@ -6,11 +6,14 @@ rate r_i then yields r_i * tokens_i * p_ik expected tokens of domain k.  The
 rates, between 0 and a limit, are fitted by projected-gradient least squares.
 Each round is one aggregation: the table gives one sum per domain, and those
 few numbers are all that the next round needs to recompute every rate.
+
+Shares can also be upper limits.  Then all documents are kept but those with
+more than its share of a domain that the mix has too much of.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -24,6 +27,9 @@ from cohortlens.llm.storage import remove_stored, stored
 #: Share of all tokens that each domain should have in the mix.
 TARGET_SHARES = {"good": 0.90, "poor": 0.07, "toxic": 0.03}
 
+#: Domains of which a corpus may also hold less than their share.
+UNWANTED = ("poor", "toxic")
+
 
 def label_domains(labels: DataFrame) -> DataFrame:
     """doc_id and domain: toxic where so labelled, else good or poor by quality; else null."""
@@ -132,16 +138,55 @@ def fit_rates(
     return posteriors.withColumn("rate", rate_of(F.col("p"), steps, max_rate))
 
 
-def mix(docs: DataFrame, labels: DataFrame, shares: Mapping[str, float] = TARGET_SHARES, max_rate: float = 1.0) -> DataFrame:
+def fit_limits(posteriors: DataFrame, limits: list[float | None], rounds: int = 25, tolerance: float = 0.002) -> DataFrame:
+    """Add ``rate``, at most 1, so that no domain has more than its limit of the mix's tokens.
+
+    None is no limit.  Only documents whose probability of a domain over its
+    limit is itself above that limit are thinned.  Rounds end once no domain is
+    over by more than ``tolerance`` of the mix.  Without any text of the other
+    domains no mix can meet the limits, and all is kept.
+    """
+    limited = {k: float(limit) for k, limit in enumerate(limits) if limit is not None}
+    tokens = F.col("n_tokens").cast("double")
+    above = F.array(*(F.col("p")[k] - limit for k, limit in limited.items()))
+
+    def totals(steps: list[list[float]]) -> list[float]:
+        kept = tokens * rate_of(above, steps, 1.0)
+        sums = (F.sum(kept * above[i]).alias(f"s{i}") for i in range(len(limited)))
+        return [float(x or 0) for x in posteriors.agg(F.sum(kept).alias("whole"), *sums).first()]
+
+    steps: list[list[float]] = []
+    whole, *over = totals(steps)
+    have = [x + limit * whole for x, limit in zip(over, limited.values())]
+    others = sum(have) < (1 - 1e-9) * whole
+    while others and len(steps) < rounds and max(over, default=0.0) > tolerance * whole:
+        steps.append([max(x, 0.0) / n if n else 0.0 for x, n in zip(over, have)])
+        whole, *over = totals(steps)
+    return posteriors.withColumn("rate", rate_of(above, steps, 1.0))
+
+
+def mix(
+    docs: DataFrame,
+    labels: DataFrame,
+    shares: Mapping[str, float] = TARGET_SHARES,
+    max_rate: float = 1.0,
+    at_most: Collection[str] = (),
+) -> DataFrame:
     """One row per document: doc_id, n_tokens, p by domain, rate and copies.
 
     ``copies`` is the rate rounded up or down by a hash of doc_id, so that its
     expectation is the rate.  A null text has no tokens and takes the rate that
     its probabilities give.  Repeated rows are treated alike.
+
+    The shares of domains in ``at_most`` are upper limits.  If there are any,
+    the other domains are kept as far as they go and ``max_rate`` is not used.
     """
     domains = list(shares)
     posteriors = stored(domain_posteriors(docs, label_domains(labels), domains), "posteriors")
-    rated = fit_rates(posteriors, [float(shares[d]) for d in domains], max_rate)
+    if at_most:
+        rated = fit_limits(posteriors, [float(shares[d]) if d in at_most else None for d in domains])
+    else:
+        rated = fit_rates(posteriors, [float(shares[d]) for d in domains], max_rate)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_003)) / 1_000_003
     by_domain = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("p"))
     return rated.select(
@@ -156,6 +201,9 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the mix draws, each once, with all their columns."""
-    drawn = mix(docs, labels).where("copies > 0").select(F.col("doc_id").alias("__drawn_id"))
+    """The documents that the mix draws, each once, with all their columns.
+
+    Poor and toxic text is thinned to its share; a corpus with less of it loses nothing.
+    """
+    drawn = mix(docs, labels, at_most=UNWANTED).where("copies > 0").select(F.col("doc_id").alias("__drawn_id"))
     return docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("__drawn_id")), "left_semi")

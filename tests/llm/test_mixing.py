@@ -25,3 +25,24 @@ def test_totals_do_not_depend_on_how_many_labels_there_are(spark, make_docs):
     many = mixing.domain_posteriors(docs, labels, DOMAINS, 350)
     assert domain_totals(few) == pytest.approx([0.85, 0.10, 0.05], abs=0.02)
     assert domain_totals(many) == pytest.approx(domain_totals(few), abs=0.02)
+
+
+@pytest.mark.parametrize(("poor", "toxic"), [(40, 4), (0, 300), (400, 200)])
+def test_only_surplus_of_unwanted_text_is_dropped(spark, make_docs, poor, toxic):
+    domain = ["good"] * 1400 + ["poor"] * poor + ["toxic"] * toxic
+    docs = make_docs([(i, f"{d}word in a plain text") for i, d in enumerate(domain)])
+    rows = [(i, int(d == "good"), int(d == "toxic")) for i, d in enumerate(domain)]
+    labels = spark.createDataFrame(rows, "doc_id bigint, quality int, toxic int")
+    kept = mixing.keep_mix(docs, labels)
+    assert kept.columns == docs.columns
+    left = [domain[r.doc_id] for r in kept.select("doc_id").collect()]
+    assert left.count("good") >= 0.99 * 1400
+    for name, size, limit in (("poor", poor, 0.07), ("toxic", toxic, 0.03)):
+        assert left.count(name) <= (limit + 0.015) * len(left)
+        assert left.count(name) >= min(0.9 * size, (limit - 0.015) * len(left))
+
+
+def test_text_of_one_unwanted_domain_is_kept(spark):
+    table = spark.createDataFrame([(i, 7 + i, [0.0, 1.0]) for i in range(50)], "doc_id bigint, n_tokens bigint, p array<double>")
+    assert mixing.fit_limits(table, [None, 0.07]).where("rate = 1").count() == 50
+    assert mixing.fit_limits(table.limit(0), [None, 0.07]).count() == 0
