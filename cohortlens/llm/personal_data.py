@@ -56,7 +56,11 @@ _DISGUISE = re.compile(
     re.IGNORECASE,
 )
 _ONE_DIGIT = re.compile(rf"{_DIGIT_WORD}|[0-9]", re.IGNORECASE)
-_HINT = re.compile(rf"\bdot\b|\b(?:{_DIGIT_WORD})[\s-]+(?:{_DIGIT_WORD})\b|[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]", re.IGNORECASE)
+#: Found in every text that _DISGUISE can change, and cheaper to look for.
+_HINT = re.compile(
+    rf"\bdot\b|\b(?:{_DIGIT_WORD})[\s-]*(?:\b(?:{_DIGIT_WORD})\b|[0-9])|[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]",
+    re.IGNORECASE,
+)
 
 
 def find_emails(text: str) -> Iterator[Span]:

@@ -50,6 +50,7 @@ def test_plain_matches_follow_the_patterns():
         ("or аnn@example.com too", "email", None),
         ("host 10 dot 20 dot 30 dot 40 is up", "ip", "10 dot 20 dot 30 dot 40"),
         ("call +one five five five zero one two three four!", "phone", "+one five five five zero one two three four"),
+        ("call +1 202 555 four 123 today", "phone", "+1 202 555 four 123"),
         ("card ４１１１ １１１１ １１１１ １１１１ ends", "card", "４１１１ １１１１ １１１１ １１１１"),
     ],
 )
@@ -61,6 +62,16 @@ def test_disguised(text, kind, source):
         assert [text[a:b] for a, b in disguised[kind]] == [source]
 
 
+def test_the_hint_passes_every_text_that_changes(monkeypatch):
+    rng = random.Random(4)
+    parts = ["one", "Four", "5", "+1 202 555", " ", " ", "-", "dot", ".", "at", "@", "(", ")", "[", "]", "<", "}", "ann", "com", "\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 14))) for _ in range(50_000)]
+    found = [pd.find_personal_data(text) for text in texts]
+    monkeypatch.setattr(pd, "_HINT", re.compile(""))
+    for text, before in zip(texts, found):
+        assert pd.find_personal_data(text) == before, text
+
+
 def test_clean_text_and_long_runs():
     assert pd.find_personal_data("Meet me at noon. One dot is enough; look at example pages.")[1] == {k: [] for k in pd.KINDS}
     began = time.time()
