@@ -7,9 +7,11 @@ arrived first.  Two signatures agree in a slot with the probability Jaccard
 similarity of the two texts.  A shingle stops once its next arrival comes after
 every slot's first, so long texts cost about one arrival per shingle.
 
-Texts that agree in a whole band of slots go on to verification.  A link is a
-pair whose shingle sets have a Jaccard similarity of at least 0.8, and a class
-is what links connect.  Equal texts are reduced to one beforehand.
+Texts that agree in a whole band of slots go on to verification.  A text that
+repeats shingles has a second signature in which each weighs 1, since links do
+not count repeats: it meets near copies that repeat other shingles, or none.
+A link is a pair whose shingle sets have a Jaccard similarity of at least 0.8,
+and a class is what links connect.  Equal texts are reduced to one beforehand.
 
 Very many texts can share a band because they quote one passage, so pairs are
 not made from bands.  Two sets that are similar enough must share one of their
@@ -95,26 +97,36 @@ def signatures(text: np.ndarray, ids: np.ndarray, weights: np.ndarray, n_texts:
     return chosen.reshape(n_texts, slots)
 
 
+def band_keys(found: np.ndarray, bands: int) -> np.ndarray:
+    """A key for each band of each signature."""
+    keys = np.zeros((len(found), bands), np.uint64)
+    for k in range(found.shape[1] // bands):
+        keys = mixed(keys + found[:, k :: found.shape[1] // bands] + _GOLDEN)
+    return mixed(keys + np.arange(bands, dtype=np.uint64))
+
+
 def _list(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pa.array(values))
 
 
 def sketches(docs: DataFrame, bands: int = BANDS, band_slots: int = BAND_SLOTS) -> DataFrame:
-    """Per document a hash of its word sequence and a key for each band of its signature."""
+    """Per document a hash of its word sequence and a key for each band of its signatures."""
 
     def run(block: pa.RecordBatch) -> dict:
         texts = [(text or "").lower().split() for text in block.column(1).to_pylist()]
         rows, counts = table.look_up(texts)
         text, shingles, repeats = shingle_sets(table.columns[0][rows], counts)
-        found = signatures(text, shingles, 1 + np.log(repeats), len(texts), bands * band_slots)
-        keys = np.zeros((len(texts), bands), np.uint64)
-        for k in range(band_slots):
-            keys = mixed(keys + found[:, k::band_slots] + _GOLDEN)
-        keys = mixed(keys + np.arange(bands, dtype=np.uint64))
-        filled = np.where(counts > 0, bands, 0)
+        slots = bands * band_slots
+        keys = np.zeros((len(texts), 2 * bands), np.uint64)
+        keys[:, :bands] = band_keys(signatures(text, shingles, 1 + np.log(repeats), len(texts), slots), bands)
+        repeating = np.bincount(text[repeats > 1], minlength=len(texts)) > 0
+        own, number = repeating[text], np.cumsum(repeating) - 1
+        even = signatures(number[text[own]], shingles[own], np.ones(own.sum()), int(repeating.sum()), slots)
+        keys[repeating, bands:] = band_keys(even, bands)
+        filled = np.repeat(np.stack([counts > 0, repeating], 1), bands, 1)
         return {
             "words_hash": pa.array([xxhash.xxh3_128_digest(" ".join(words)) for words in texts], pa.binary()),
-            "bands": _list(keys[counts > 0].ravel().view(np.int64), filled),
+            "bands": _list(keys[filled].view(np.int64), filled.sum(1)),
         }
 
     table = WordTable(hash_words)
@@ -227,7 +239,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     keys = (
         found.select("doc_id", "bands")
         .join(texts.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi")
-        .select("doc_id", F.explode("bands").alias("key"))
+        .select("doc_id", F.explode(F.array_distinct("bands")).alias("key"))
     )
     keys = stored(keys, "bands")
     shared = stored(keys.groupBy("key").count().where("count > 1").select("key"), "shared-bands")

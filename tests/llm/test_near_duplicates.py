@@ -47,6 +47,21 @@ def test_classes_match_brute_force(make_docs):
     assert got == brute_force(rows)
 
 
+def test_copies_that_repeat_lines_unequally(make_docs):
+    rng = random.Random(8)
+    rows = []
+    for pair in range(80):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+        copy = list(words)
+        for place in (20, 50, 80):
+            copy[place] = "changed"
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(copy[:150] + copy[150:] * 55))]
+    expected = brute_force(rows)
+    assert len(set(expected.values())) == 80
+    got = {r.doc_id: r.class_id for r in nd.near_duplicate_classes(make_docs(rows)).collect()}
+    assert got == expected
+
+
 def test_signature_estimates_weighted_similarity():
     """Equal slots occur as often as the probability Jaccard similarity says."""
     ids = nd.mixed(np.arange(1, 31, dtype=np.uint64))
