@@ -112,6 +112,14 @@ def test_toxicity_finds_learned_words(make_docs):
     assert {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, model).collect()} == {1: 1, 2: 0, 3: 0, 4: 0}
 
 
+def test_toxicity_is_flagged_by_the_threshold_of_the_language(make_docs):
+    model = toxicity.fit(["plain"], [0], ["en"], 0.0)
+    model.offset, model.thresholds = 0.0, {"de": 0.6, "fr": 0.2, "": 0.7}
+    docs = make_docs([(1, "a", "en"), (2, "a", "de"), (3, "a", "fr"), (4, "a", None)])
+    got = {r.doc_id: (r.score, r.predicted, r.flagged) for r in toxicity.score_toxicity(docs, model).collect()}
+    assert got == {1: (0.5, 1, True), 2: (0.5, 1, False), 3: (0.5, 1, True), 4: (0.5, 1, False)}
+
+
 def test_quality_counts_match_their_definitions(odd_docs):
     rows = odd_docs.select("doc_id", "text").limit(150)
     model = line_quality.fit([], [])
