@@ -8,13 +8,13 @@ Nothing is deduplicated; a person registered twice doubles their stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.parsing import hours_between, lenient_int, lenient_timestamp
-from cohortlens.operators.joins import skew_split_join
+from cohortlens.operators.joins import hot_keys, skew_split_join
 
 PATIENT_COLUMNS = ("subject_id", "gender", "anchor_age")
 ADMISSION_COLUMNS = ("subject_id", "hadm_id", "admittime", "dischtime", "hospital_expire_flag")
@@ -94,7 +94,7 @@ def stay_durations(admissions: DataFrame) -> DataFrame:
     )
 
 
-def admissions_with_patients(patients: DataFrame, admissions: DataFrame, hot: list | None = None) -> DataFrame:
+def admissions_with_patients(patients: DataFrame, admissions: DataFrame, hot: Mapping | None = None) -> DataFrame:
     """Raw inner join on the person key as exact text, before any filtering."""
     a = admissions.select("subject_id", "hadm_id", "admittime", "dischtime", "hospital_expire_flag")
     p = patients.select("subject_id", "gender", "anchor_age")
@@ -108,7 +108,7 @@ def build_cohort(
     patients: DataFrame,
     admissions: DataFrame,
     carry: Iterable[str] = (),
-    hot: list | None = None,
+    hot: Mapping | None = None,
     groups: Sequence[str] = GROUPS,
     age_range: tuple[int, int] = AGE_RANGE,
 ) -> DataFrame:
@@ -116,7 +116,7 @@ def build_cohort(
 
     ``carry`` names extra admissions columns to keep after the cohort columns
     (for example ``race`` for audits or ``ingested_at`` for incremental loads).
-    ``hot`` lists person keys to spread over many tasks; None finds them.
+    ``hot`` maps person keys to spread over many tasks to their row counts; None finds them.
     Raises ``ValueError`` when a required column is missing.
     """
     assert_required_columns(patients, admissions)
@@ -137,20 +137,22 @@ def build_cohort(
     )
 
 
-def cohort_exclusions(patients: DataFrame, admissions: DataFrame, hot: list | None = None) -> DataFrame:
+def cohort_exclusions(patients: DataFrame, admissions: DataFrame, hot: Mapping | None = None) -> DataFrame:
     """Every admissions row or joined pair the cohort drops, with its first failing rule.
 
     ``null_subject`` and ``no_patient`` give one row per admissions row;
     ``bad_gender`` and ``bad_age`` give one row per dropped joined pair.
     """
     a = admissions.select("hadm_id", "subject_id")
+    hot = hot_keys(a, "subject_id") if hot is None else hot
     p = patients.select("subject_id", "gender", "anchor_age")
     null_subject = a.where(F.col("subject_id").isNull()).select(
         "hadm_id", "subject_id", F.lit(None).cast("string").alias("gender"),
         F.lit(None).cast("string").alias("anchor_age"), F.lit("null_subject").alias("reason"),
     )
     known = p.select("subject_id").distinct()
-    no_patient = a.where(F.col("subject_id").isNotNull()).join(known, "subject_id", "left_anti").select(
+    named = a.where(F.col("subject_id").isNotNull())
+    no_patient = skew_split_join(named, known, "subject_id", hot=hot, spread_by=["hadm_id"], how="left_anti").select(
         "hadm_id", "subject_id", F.lit(None).cast("string").alias("gender"),
         F.lit(None).cast("string").alias("anchor_age"), F.lit("no_patient").alias("reason"),
     )

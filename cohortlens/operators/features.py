@@ -16,6 +16,8 @@ from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorA
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators.joins import join_small
+
 # Age band edges: [18, 30), [30, 45), [45, 60), [60, 75), [75, 95].
 AGE_SPLITS = (18.0, 30.0, 45.0, 60.0, 75.0, 95.0)
 FEATURE_COLUMNS = ("subject_id", "hadm_id", "gender", "age", "label", "los_hours", "age_bucket", "features")
@@ -100,13 +102,14 @@ def one_hot(df: DataFrame, index: DataFrame, column: str) -> DataFrame:
 
     NULL and values missing from ``index`` take index k and an all-zero
     vector.  k, the number of known values, is read once as a number; the
-    value lookup holds one row per known value.
+    value lookup holds one row per known value, and rows are not shuffled by
+    their value unless there are very many.
     """
     mine = index.where(F.col("column_name") == column)
     k = mine.count()
     icol, vcol = f"__i_{column}", f"__v_{column}"
     lookup = mine.select(F.col("value").alias(vcol), F.col("idx").alias(icol))
-    joined = df.join(lookup, df[column] == lookup[vcol], "left")
+    joined = join_small(df.withColumn(vcol, F.col(column)), lookup, [vcol])
     idx = F.coalesce(F.col(icol), F.lit(k)).cast("double")
     enc = F.transform(
         F.array_repeat(F.lit(0.0), k),

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.curves import curve_table
 from cohortlens.operators.fairness import group_metrics
+from cohortlens.operators.joins import join_small
 
 BASELINE_THRESHOLD = 0.5
 
@@ -76,7 +77,7 @@ def apply_group_thresholds(
     """Add ``mitigated_prediction`` from each row's group rule; rows without a rule keep the baseline."""
     keys = [*by, group]
     r = rules.select(*keys, F.col("rule").alias("__rule"), F.col("threshold").alias("__thr"))
-    joined = scored.join(r, keys, "left")
+    joined = join_small(scored, r, keys)
     s = F.col("score")
     passes = (
         F.when(F.col("__rule") == "ge", s >= F.col("__thr"))
@@ -113,4 +114,4 @@ def reweighing_weights(rows: DataFrame, group: str = "gender", label: str = "lab
 def attach_weights(rows: DataFrame, weights: DataFrame, group: str = "gender", label: str = "label") -> DataFrame:
     """Add ``weight`` to labelled rows from a (group, label) weight table."""
     w = weights.select(group, label, "weight")
-    return rows.where(F.col(label).isin(0, 1)).join(w, [group, label], "inner")
+    return rows.where(F.col(label).isin(0, 1)).transform(join_small, w, [group, label], "inner")

@@ -8,6 +8,7 @@ next stage starts from stored rows rather than re-running the lineage.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,7 +139,7 @@ def current_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_cohort_rows(
-    patients: DataFrame, admissions: DataFrame, since=None, until=None, hot: list | None = None
+    patients: DataFrame, admissions: DataFrame, since=None, until=None, hot: Mapping | None = None
 ) -> DataFrame:
     """Cohort rows from admissions loaded in ``(since, until]``, each with its ingested_at."""
     loaded = F.col("ingested_at")
@@ -151,7 +152,7 @@ def incremental_cohort_rows(
 
 
 def append_cohort_window(
-    patients: DataFrame, admissions: DataFrame, path: str, until: str, hot: list | None = None
+    patients: DataFrame, admissions: DataFrame, path: str, until: str, hot: Mapping | None = None
 ) -> DataFrame:
     """Append the rows loaded since the stored high-water mark up to ``until``.
 
