@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -98,6 +100,38 @@ def fit(
     return build_pipeline(name, params, weight_col, categorical).fit(rows)
 
 
+def fit_many(
+    train: DataFrame,
+    jobs: Mapping[object, tuple[str, Mapping | None]],
+    recipe: Pipeline | None = None,
+    weight_col: str | None = None,
+    parallelism: int = 3,
+) -> dict:
+    """Fit several classifiers, as concurrent Spark jobs, on vectors that are prepared once.
+
+    ``jobs`` maps a key to a classifier name and its overrides.  ``recipe``
+    (default: ``feature_recipe``) is fitted on rows labelled 0 or 1, and its
+    output is kept for all fits and released in any case.  Every result is the
+    recipe with its classifier, so it scores raw rows.
+    """
+    rows = train.drop("features").where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("double"))
+    if recipe is None:
+        recipe, rows = feature_recipe(), rows.drop("age_bucket")
+    columns = ["features", "label", *([weight_col] if weight_col else [])]
+    fitted = recipe.fit(rows)
+    vectors = fitted.transform(rows).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def run(job: tuple[str, Mapping | None]) -> PipelineModel:
+        name, params = job
+        return PipelineModel([*fitted.stages, build_estimator(name, params, weight_col).fit(vectors)])
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return dict(zip(jobs, pool.map(run, jobs.values())))
+    finally:
+        vectors.unpersist()
+
+
 def score(model: PipelineModel, rows: DataFrame, name: str, keep: Sequence[str] | None = None) -> DataFrame:
     """Score ``rows`` with a fitted pipeline.
 

@@ -9,6 +9,8 @@ Nothing is deduplicated; a person registered twice doubles their stays.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -169,6 +171,32 @@ def cohort_exclusions(patients: DataFrame, admissions: DataFrame, hot: Mapping |
     return null_subject.unionByName(no_patient).unionByName(dropped_pairs)
 
 
+def death_signs(admissions: DataFrame) -> DataFrame:
+    """What three columns say about a death in hospital: ``by_flag``, ``by_time`` and ``by_location``.
+
+    Each is true, false or NULL for unknown.  No time of death means false, and
+    text that is no time is unknown; no discharge location is unknown.
+    """
+    flag = lenient_int("hospital_expire_flag")
+    died = F.col("deathtime")
+    return admissions.select(
+        "hadm_id",
+        "subject_id",
+        F.when(flag.isin(0, 1), flag == 1).alias("by_flag"),
+        F.when(died.isNull(), False).when(lenient_timestamp(died).isNotNull(), True).alias("by_time"),
+        F.col("discharge_location").rlike(r"^ *[Dd][Ii][Ee][Dd] *\z").alias("by_location"),
+    )
+
+
+def outcome_conflicts(admissions: DataFrame) -> DataFrame:
+    """Stays of which one sign says death in hospital and another says survival; unknown signs say neither."""
+    signs = [F.col(name) for name in ("by_flag", "by_time", "by_location")]
+    died, survived = (
+        reduce(or_, (F.coalesce(sign == value, F.lit(False)) for sign in signs)) for value in (True, False)
+    )
+    return death_signs(admissions).where(died & survived)
+
+
 def group_sizes(cohort: DataFrame, group: str = "gender") -> DataFrame:
     """Rows per group plus a total row whose group is NULL."""
     return cohort.rollup(group).agg(F.count(F.lit(1)).alias("rows"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +81,24 @@ def feature_recipe(
     return Pipeline(stages=stages)
 
 
+def admission_recipe() -> Pipeline:
+    """Spark ML stages that build ``features`` from what is known at admission.
+
+    Categories of admission_type are learned when the recipe is fitted; NULL
+    and unseen ones take none of them.  Counts and hours count on a log scale,
+    and a mark tells a first stay from a recent discharge, so no row is lost.
+    """
+    known = SQLTransformer(
+        statement="SELECT *, ln(1 + prior_stays) AS log_prior_stays, "
+        "CAST(hours_since_discharge IS NOT NULL AS DOUBLE) AS discharged_before, "
+        "coalesce(ln(1 + hours_since_discharge), 0.0) AS log_hours_since_discharge FROM __THIS__"
+    )
+    index = StringIndexer(inputCol="admission_type", outputCol="admission_type_idx", handleInvalid="keep")
+    encode = OneHotEncoder(inputCol="admission_type_idx", outputCol="admission_type_enc")
+    inputs = ["admission_type_enc", "age_bucket", "log_prior_stays", "discharged_before", "log_hours_since_discharge"]
+    return Pipeline(stages=[known, index, encode, VectorAssembler(inputCols=inputs, outputCol="features")])
+
+
 def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, value, n_rows, idx) for each distinct non-NULL value of each column.
 

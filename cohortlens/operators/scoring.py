@@ -8,6 +8,8 @@ It comes from stored scores (``attach_scores``) or from a fitted classifier
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,15 @@ def positive_label(label: F.Column, positive: int = 1) -> F.Column:
     return F.when(label.isNull(), None).when(label == positive, 1).otherwise(0).cast("int")
 
 
-def attach_scores(cohort: DataFrame, scores: DataFrame, threshold: float = 0.5, positive: int = 1) -> DataFrame:
+def attach_scores(
+    cohort: DataFrame, scores: DataFrame, threshold: float = 0.5, positive: int = 1, carry: Iterable[str] = ()
+) -> DataFrame:
     """Join each cohort row to every model's current stored score and threshold it.
 
     Stored scores are first merged to one per (stay, model); a cohort row
     present k times gives k rows; scores of stays outside the cohort vanish;
     NULL and NaN scores are dropped.  With the default ``positive`` of 1 the
-    label is passed through unchanged.
+    label is passed through unchanged.  ``carry`` names further cohort columns to keep.
     """
     current = latest_scores(scores).select("hadm_id", "model_name", "score")
     current = current.where(F.col("score").isNotNull() & ~F.isnan("score"))
@@ -47,4 +51,5 @@ def attach_scores(cohort: DataFrame, scores: DataFrame, threshold: float = 0.5,
         "model_name", "hadm_id", "subject_id", "gender", race, "age", "admittime",
         label.alias("label"), "los_hours", "score",
         predict(F.col("score"), threshold).alias("prediction"),
+        *carry,
     )

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import cohort as C
 from cohortlens.operators.features import age_bucket_column
+from cohortlens.operators.history import prior_history
+from cohortlens.operators.joins import hot_keys
 from cohortlens.operators import versions as V
 from cohortlens.plans import inputs
 from cohortlens.session import workspace
@@ -138,6 +140,27 @@ def current_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def admission_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current stay of the cohort by what is known at admission, earlier stays of the person included."""
+    loads = inputs.admissions(spark, data_dir).select(*C.ADMISSION_COLUMNS, "admission_type", "ingested_at")
+    hot = hot_keys(loads, "subject_id")
+    stays = prior_history(V.latest_admission_versions(loads).where(F.col("subject_id").isNotNull()))
+    history = ["admission_type", "prior_stays", "hours_since_discharge"]
+    cohort = C.build_cohort(inputs.patients(spark, data_dir), stays, carry=history, hot=hot)
+    return cohort.select(
+        "subject_id", "hadm_id", "gender", "admittime", "label", age_bucket_column("age").alias("age_bucket"), *history
+    )
+
+
+def outcome_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current stays whose signs of death disagree to their own table and return them."""
+    columns = ["hadm_id", "subject_id", "hospital_expire_flag", "deathtime", "discharge_location", "ingested_at"]
+    current = V.latest_admission_versions(inputs.admissions(spark, data_dir).select(*columns))
+    path = workspace(spark, data_dir, "outcome_conflicts")
+    write_table(C.outcome_conflicts(current), path)
+    return read_table(spark, path)
+
+
 def incremental_cohort_rows(
     patients: DataFrame, admissions: DataFrame, since=None, until=None, hot: Mapping | None = None
 ) -> DataFrame:

@@ -134,3 +134,30 @@ FROM (
 """
 
 INCREMENTAL_COHORT_SQL = cohort_sql(carry=("ingested_at",))
+
+# Correlated: for each stay, all earlier stays of the person are looked up one by one.
+ADMISSION_TIME_FEATURES_SQL = f"""
+WITH rows AS ({cohort_sql(f"({LATEST_ADMISSION_VERSIONS_SQL})", carry=('admission_type',))}),
+stays AS (SELECT DISTINCT subject_id, hadm_id, admittime, dischtime FROM rows WHERE admittime IS NOT NULL),
+history AS (
+  SELECT s.hadm_id, CAST(count(DISTINCT e.hadm_id) FILTER (WHERE e.admittime < s.admittime) AS BIGINT) AS prior_stays,
+         max(e.dischtime) FILTER (WHERE e.dischtime >= e.admittime AND e.dischtime < s.admittime) AS last
+  FROM stays s JOIN stays e ON s.subject_id = e.subject_id GROUP BY s.hadm_id
+)
+SELECT subject_id, hadm_id, gender, admittime, label,
+       CAST(CASE WHEN age < 30 THEN 0 WHEN age < 45 THEN 1 WHEN age < 60 THEN 2 WHEN age < 75 THEN 3 ELSE 4 END AS DOUBLE)
+         AS age_bucket,
+       admission_type, prior_stays,
+       CAST(CAST(floor(epoch(admittime)) AS BIGINT) - CAST(floor(epoch(last)) AS BIGINT) AS DOUBLE) / 3600 AS hours_since_discharge
+FROM rows JOIN history USING (hadm_id) WHERE admittime IS NOT NULL
+"""
+
+OUTCOME_CONFLICTS_SQL = f"""
+SELECT * FROM (
+  SELECT hadm_id, subject_id,
+         CASE {lenient_int_sql('hospital_expire_flag')} WHEN 1 THEN true WHEN 0 THEN false END AS by_flag,
+         CASE WHEN deathtime IS NULL THEN false WHEN {lenient_ts_sql('deathtime')} IS NOT NULL THEN true END AS by_time,
+         translate(trim(discharge_location, ' '), 'died', 'DIED') = 'DIED' AS by_location
+  FROM ({LATEST_ADMISSION_VERSIONS_SQL}) v
+) s WHERE list_contains([by_flag, by_time, by_location], true) AND list_contains([by_flag, by_time, by_location], false)
+"""

@@ -217,3 +217,62 @@ FROM (
   FROM ({APPLY_THRESHOLD_SQL}) s JOIN ({LATEST_SCORES_SQL}) l ON s.hadm_id = l.hadm_id AND s.model_name = l.model_name
 ) d GROUP BY model_name, day, gender
 """
+
+_AGE_BUCKET = "CAST(CASE WHEN age < 30 THEN 0 WHEN age < 45 THEN 1 WHEN age < 60 THEN 2 WHEN age < 75 THEN 3 ELSE 4 END AS DOUBLE)"
+
+SCORED_WITH_ATTRIBUTES_SQL = f"""
+SELECT l.model_name, c.gender, c.race, c.insurance, c.admission_type, {_AGE_BUCKET} AS age_bucket, c.label,
+       CASE WHEN l.score > 0.5 THEN 1 ELSE 0 END AS prediction
+FROM ({cohort_sql(carry=('race', 'insurance', 'admission_type'))}) c JOIN ({LATEST_SCORES_SQL}) l ON c.hadm_id = l.hadm_id
+WHERE l.score IS NOT NULL AND NOT isnan(l.score)
+"""
+
+_ATTRIBUTES = ("gender", "age_bucket", "race", "insurance", "admission_type")
+
+# Every death in every one of the 31 combinations of attributes it has a value for.
+SUBGROUP_RECALL_SCAN_SQL = f"""
+WITH deaths AS (SELECT * FROM ({SCORED_WITH_ATTRIBUTES_SQL}) s WHERE label = 1),
+spread AS (
+  SELECT model_name, mask, prediction,
+         {', '.join(f"CASE WHEN mask & {1 << k} > 0 THEN {c} END AS {c}" for k, c in enumerate(_ATTRIBUTES))}
+  FROM deaths, range(1, 32) m(mask)
+  WHERE {' AND '.join(f"(mask & {1 << k} = 0 OR {c} IS NOT NULL)" for k, c in enumerate(_ATTRIBUTES))}
+)
+SELECT g.*, t.model_tpr FROM (
+  SELECT model_name, {', '.join(_ATTRIBUTES)}, CAST(count(*) AS BIGINT) AS deaths,
+         CAST(count(*) FILTER (WHERE prediction = 0) AS BIGINT) AS missed,
+         count(*) FILTER (WHERE prediction = 1) / CAST(count(*) AS DOUBLE) AS tpr
+  FROM spread GROUP BY model_name, mask, {', '.join(_ATTRIBUTES)} HAVING count(*) >= 100
+) g JOIN (SELECT model_name, count(*) FILTER (WHERE prediction = 1) / CAST(count(*) AS DOUBLE) AS model_tpr FROM deaths GROUP BY 1) t
+  USING (model_name)
+"""
+
+_RATE_PARTS = {
+    "positive_rate": ("pp", "n"), "tpr": ("tp", "tp + fn"), "fpr": ("fp", "fp + tn"), "precision": ("tp", "tp + fp"),
+}
+
+CASE_MIX_ADJUSTED_GAPS_SQL = f"""
+WITH cells AS ({counts_sql('model_name, age_bucket, admission_type, gender', SCORED_WITH_ATTRIBUTES_SQL)}),
+long AS (
+  {' UNION ALL '.join(f"SELECT model_name, age_bucket, admission_type, gender, '{r}' AS metric, {x} AS x, {m} AS m FROM cells" for r, (x, m) in _RATE_PARTS.items())}
+),
+strata AS (
+  SELECT model_name, metric, CAST(sum(m) AS DOUBLE) AS w,
+         sum(x) FILTER (WHERE gender = 'M') / CAST(nullif(sum(m) FILTER (WHERE gender = 'M'), 0) AS DOUBLE) AS rate_m,
+         sum(x) FILTER (WHERE gender = 'F') / CAST(nullif(sum(m) FILTER (WHERE gender = 'F'), 0) AS DOUBLE) AS rate_f
+  FROM long GROUP BY model_name, metric, age_bucket, admission_type
+),
+adjusted AS (
+  SELECT model_name, metric,
+         sum(w * rate_m) FILTER (WHERE rate_m + rate_f IS NOT NULL) / sum(w) FILTER (WHERE rate_m + rate_f IS NOT NULL) AS adjusted_m,
+         sum(w * rate_f) FILTER (WHERE rate_m + rate_f IS NOT NULL) / sum(w) FILTER (WHERE rate_m + rate_f IS NOT NULL) AS adjusted_f,
+         CAST(count(*) FILTER (WHERE rate_m + rate_f IS NOT NULL) AS BIGINT) AS n_strata,
+         CASE WHEN sum(w) > 0 THEN coalesce(sum(w) FILTER (WHERE rate_m + rate_f IS NOT NULL), 0) / sum(w) ELSE 0.0 END AS covered
+  FROM strata GROUP BY model_name, metric
+),
+crude AS (
+  {' UNION ALL '.join(f"SELECT model_name, '{r}' AS metric, {g} AS crude_gap FROM ({FAIRNESS_GAPS_SQL}) g" for r, g in (("positive_rate", "demographic_parity_gap"), ("tpr", "equal_opportunity_gap"), ("fpr", "fpr_gap"), ("precision", "precision_gap")))}
+)
+SELECT model_name, metric, crude_gap, adjusted_m, adjusted_f, abs(adjusted_m - adjusted_f) AS adjusted_gap, n_strata, covered
+FROM crude JOIN adjusted USING (model_name, metric)
+"""

@@ -8,12 +8,14 @@ gaps, tests and mitigations all read that one table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators import curves, fairness, mitigation
+from cohortlens.operators import case_mix, curves, fairness, mitigation, subgroups
 from cohortlens.operators.cohort import build_cohort
+from cohortlens.operators.features import age_bucket_column
 from cohortlens.operators.scoring import attach_scores
 from cohortlens.operators.versions import latest_scores
 from cohortlens.plans import inputs
@@ -22,12 +24,17 @@ from cohortlens.sources import snapshots
 from cohortlens.sources.tables import read_table, write_json_report, write_table
 
 MODEL = "model_name"
+#: Strategies that change the decision but not the scores.
+RETHRESHOLDED = ("group_thresholds",)
 
 
-def scored(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Cohort rows joined to every model's current stored score, with 0/1 predictions."""
-    cohort = build_cohort(inputs.patients(spark, data_dir), inputs.admissions(spark, data_dir), carry=["race"])
-    return attach_scores(cohort, inputs.risk_scores(spark, data_dir), threshold=threshold)
+def scored(spark: SparkSession, data_dir: str, threshold: float = 0.5, carry: Sequence[str] = ()) -> DataFrame:
+    """Cohort rows joined to every model's current stored score, with 0/1 predictions.
+
+    ``carry`` names admissions columns to keep besides race.
+    """
+    cohort = build_cohort(inputs.patients(spark, data_dir), inputs.admissions(spark, data_dir), carry=["race", *carry])
+    return attach_scores(cohort, inputs.risk_scores(spark, data_dir), threshold=threshold, carry=carry)
 
 
 def stored_scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +101,25 @@ def calibration_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return fairness.calibration(scored(spark, data_dir), [MODEL, "gender"])
 
 
+def case_mix_adjusted_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each M-versus-F gap before and after both genders are given one mix of ages and admission types."""
+    rows = scored(spark, data_dir, carry=["admission_type"]).withColumn("age_bucket", age_bucket_column("age"))
+    return case_mix.adjusted_gaps(rows, ["age_bucket", "admission_type"], [MODEL])
+
+
+def subgroup_recall_scan(spark: SparkSession, data_dir: str, min_n: int = 100) -> DataFrame:
+    """Deaths found and missed in every subgroup of at least ``min_n`` deaths.
+
+    The counts per combination of attributes are written first: each level of
+    the search reads them, and they are far fewer than the scored stays.
+    """
+    rows = scored(spark, data_dir, carry=["insurance", "admission_type"]).where("label = 1")
+    cells = subgroups.recall_cells(rows.withColumn("age_bucket", age_bucket_column("age")), subgroups.ATTRIBUTES, [MODEL])
+    path = workspace(spark, data_dir, "subgroup_cells")
+    write_table(cells, path)
+    return subgroups.recall_scan(read_table(spark, path), subgroups.ATTRIBUTES, [MODEL], min_n)
+
+
 def max_pairwise_gaps(spark: SparkSession, data_dir: str, min_n: int = 100) -> DataFrame:
     metrics = fairness.group_metrics(scored(spark, data_dir), [MODEL, "race"])
     return fairness.max_pairwise_gaps(metrics, "race", [MODEL], min_n=min_n)
@@ -167,7 +193,9 @@ def strategy_long_report(long: DataFrame, by: list[str]) -> DataFrame:
 
     ``long`` holds one row per (strategy, scored row) with ``strategy``,
     ``gender``, ``label``, ``score`` and ``prediction``, so every strategy is
-    measured by the same aggregations.
+    measured by the same aggregations.  Strategies in ``RETHRESHOLDED`` keep the
+    baseline's scores, so they take its areas, which depend on scores alone.
+    Areas are NULL for a model without rows labelled 0 or 1.
     """
     keys = [*by, "strategy"]
     counts = fairness.confusion_counts(long, [*keys, "gender"])
@@ -175,8 +203,10 @@ def strategy_long_report(long: DataFrame, by: list[str]) -> DataFrame:
     overall = fairness.with_rates(
         counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("n", "tp", "fp", "fn", "tn", "pp", "n_pred")])
     ).select(*keys, "accuracy")
-    area = curves.areas(long, keys).select(*keys, "auc", "aupr")
-    report = area.join(overall, keys, "inner").join(gaps, keys, "inner")
+    area = curves.areas(long.where(~F.col("strategy").isin(*RETHRESHOLDED)), keys)
+    area = area.select(*by, F.col("strategy").alias("scores"), "auc", "aupr")
+    scores = F.when(F.col("strategy").isin(*RETHRESHOLDED), "baseline").otherwise(F.col("strategy"))
+    report = overall.join(gaps, keys, "inner").withColumn("scores", scores).join(area, [*by, "scores"], "left")
     base = Window.partitionBy(*by)
     is_base = F.col("strategy") == "baseline"
     return report.select(
@@ -208,7 +238,10 @@ def threshold_mitigation_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def audit_table(rows: DataFrame, by: list[str], group: str = "gender") -> DataFrame:
-    """Per model: auc, aupr, per-group metrics as a map and the M-versus-F gaps as a struct."""
+    """Per model: auc, aupr, per-group metrics as a map and the M-versus-F gaps as a struct.
+
+    The areas are NULL for a model without rows labelled 0 or 1.
+    """
     metrics = fairness.group_metrics(rows, [*by, group])
     per_group = metrics.groupBy(*by).agg(
         F.map_from_entries(
@@ -223,7 +256,7 @@ def audit_table(rows: DataFrame, by: list[str], group: str = "gender") -> DataFr
     gaps = fairness.fairness_gaps(metrics, by, group)
     gap_struct = gaps.select(*by, F.struct(*fairness.GAP_NAMES.values()).alias("fairness_gaps"))
     area = curves.areas(rows, by).select(*by, "auc", "aupr")
-    return area.join(per_group, by, "inner").join(gap_struct, by, "inner").select(
+    return per_group.join(gap_struct, by, "inner").join(area, by, "left").select(
         *by, "auc", "aupr", "per_group", "fairness_gaps"
     )
 

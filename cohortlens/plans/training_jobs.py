@@ -1,9 +1,9 @@
 """Feature, training, scoring and model-audit jobs: each takes (spark, data_dir).
 
 The staged run is cohort -> features -> training, each stage reading the
-stored table of the one before.  Training rows are persisted while the
-iterative fits scan them and released afterwards; fits of independent models
-run as concurrent Spark jobs.
+stored table of the one before.  Feature vectors are prepared once for all
+models of a job and released after the fits, which run as concurrent Spark
+jobs; scores are stored before they are measured.
 """
 
 from __future__ import annotations
@@ -12,19 +12,19 @@ import json
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import classifiers as M
 from cohortlens.operators import curves, fairness, mitigation, splits
-from cohortlens.operators.cohort import build_cohort
+from cohortlens.operators.cohort import GROUPS, build_cohort
 from cohortlens.operators.features import category_index as index_categories
-from cohortlens.operators.features import featurize, feature_recipe, one_hot
+from cohortlens.operators.features import admission_recipe, feature_recipe, featurize, one_hot
 from cohortlens.plans import inputs
-from cohortlens.plans.cohort_jobs import cohort_path, stored_cohort
+from cohortlens.plans.cohort_jobs import admission_time_features, cohort_path, stored_cohort
 from cohortlens.plans.score_audits import audit_table, strategy_long_report
 from cohortlens.session import workspace
 from cohortlens.sources.provenance import built_from, current_table, files_state, record_source
@@ -135,15 +135,10 @@ def fit_models(
     weight_col: str | None = None,
     parallelism: int = 3,
 ) -> dict[str, PipelineModel]:
-    """Fit each named classifier on ``train`` as concurrent Spark jobs."""
+    """Fit each named classifier on ``train``."""
     settings = settings if settings is not None else {name: None for name in M.MODEL_NAMES}
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            futures = {name: pool.submit(M.fit, name, cached, params, weight_col) for name, params in settings.items()}
-            return {name: f.result() for name, f in futures.items()}
-    finally:
-        cached.unpersist()
+    jobs = {name: (name, params) for name, params in settings.items()}
+    return M.fit_many(train, jobs, weight_col=weight_col, parallelism=parallelism)
 
 
 def score_all(models: Mapping[str, PipelineModel], rows: DataFrame, keep: Iterable[str]) -> DataFrame:
@@ -266,13 +261,15 @@ def reweighing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return mitigation.reweighing_weights(features(spark, data_dir), "gender")
 
 
-def _weighted_training(spark: SparkSession, data_dir: str, weigh: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _weighted_training(spark: SparkSession, data_dir: str, weigh: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
     rows = labelled(features(spark, data_dir))
     train, test = splits.split(rows, "hadm_id", TEST_FRACTION, SEED)
     weighted = mitigation.attach_weights(train, weigh(train))
     models = fit_models(weighted, weight_col="weight")
     scored = score_all(models, test, ["hadm_id", "gender", "age", "label", "los_hours"])
-    scored = scored.withColumn("prediction", F.col("prediction").cast("int"))
+    path = workspace(spark, data_dir, name)
+    write_table(scored.withColumn("prediction", F.col("prediction").cast("int")), path)
+    scored = read_table(spark, path)
     metrics = fairness.group_metrics(scored, ["model_name", "gender"])
     gaps = fairness.fairness_gaps(metrics, ["model_name"])
     return _test_areas(scored, ["model_name"]).join(gaps, "model_name").select(
@@ -281,11 +278,11 @@ def _weighted_training(spark: SparkSession, data_dir: str, weigh: Callable[[Data
 
 
 def class_weighted_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _weighted_training(spark, data_dir, lambda t: mitigation.class_weights(t, "gender", "F", 2.0))
+    return _weighted_training(spark, data_dir, lambda t: mitigation.class_weights(t, "gender", "F", 2.0), "class_weighted_scores")
 
 
 def reweighed_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _weighted_training(spark, data_dir, lambda t: mitigation.reweighing_weights(t, "gender"))
+    return _weighted_training(spark, data_dir, lambda t: mitigation.reweighing_weights(t, "gender"), "reweighed_scores")
 
 
 def mitigation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,39 +291,36 @@ def mitigation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     One hash draw splits rows into training, calibration and test parts;
     weights come from training rows, thresholds from calibration rows.
     """
-    rows = splits.three_way(labelled(features(spark, data_dir)), "hadm_id", 0.2, 0.2, SEED)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    train = rows.where(F.col("part") == "train")
-    calib = rows.where(F.col("part") == "calibration")
-    test = rows.where(F.col("part") == "test")
+    marked = splits.three_way(labelled(features(spark, data_dir)), "hadm_id", 0.2, 0.2, SEED)
+    rows_path = workspace(spark, data_dir, "mitigation_rows")
+    write_table(marked, rows_path, partition_by=["part"])
+    train, calibration, test = (read_table(spark, rows_path).where(F.col("part") == part) for part in ("train", "calibration", "test"))
+    weights = {
+        "class_weights": mitigation.class_weights(train, "gender", "F", 2.0),
+        "reweighing": mitigation.reweighing_weights(train, "gender"),
+    }
     keep = ["hadm_id", "gender", "age", "label", "los_hours"]
-    cw_rows = mitigation.attach_weights(train, mitigation.class_weights(train, "gender", "F", 2.0))
-    rw_rows = mitigation.attach_weights(train, mitigation.reweighing_weights(train, "gender"))
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        base_f = pool.submit(fit_models, train)
-        cw_f = pool.submit(fit_models, cw_rows, None, "weight")
-        rw_f = pool.submit(fit_models, rw_rows, None, "weight")
-        base, cw, rw = base_f.result(), cw_f.result(), rw_f.result()
-    calib_scored = score_all(base, calib, keep).withColumnRenamed("probability", "score")
-    rules = mitigation.group_thresholds(calib_scored, ["model_name"], "gender")
-    base_test = score_all(base, test, keep).withColumnRenamed("probability", "score")
-    mitigated = mitigation.apply_group_thresholds(base_test, rules, ["model_name"], "gender")
-    parts = [
-        base_test.select("model_name", F.lit("baseline").alias("strategy"), "gender", "label", "score",
-                         F.col("prediction").cast("int").alias("prediction")),
-        mitigated.select("model_name", F.lit("group_thresholds").alias("strategy"), "gender", "label", "score",
-                         F.col("mitigated_prediction").alias("prediction")),
-    ]
-    for strategy, models in (("class_weights", cw), ("reweighing", rw)):
-        s = score_all(models, test, keep).withColumnRenamed("probability", "score")
-        parts.append(s.select("model_name", F.lit(strategy).alias("strategy"), "gender", "label", "score",
-                              F.col("prediction").cast("int").alias("prediction")))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
+    columns = ["model_name", "strategy", "part", "gender", "label", "score", F.col("prediction").cast("int").alias("prediction")]
+
+    def scores(models: Mapping[str, PipelineModel], rows: DataFrame, strategy: str, part: str) -> DataFrame:
+        table = score_all(models, rows, keep).withColumnRenamed("probability", "score")
+        return table.withColumns({"strategy": F.lit(strategy), "part": F.lit(part)}).select(*columns)
+
+    base = fit_models(train)
+    parts = [scores(base, calibration, "baseline", "calibration"), scores(base, test, "baseline", "test")]
+    for strategy, table in weights.items():
+        models = fit_models(mitigation.attach_weights(train, table), weight_col="weight")
+        parts.append(scores(models, test, strategy, "test"))
+    scored_path = workspace(spark, data_dir, "mitigation_scores")
+    write_table(reduce(DataFrame.unionByName, parts), scored_path, partition_by=["part"])
+    scored = read_table(spark, scored_path)
+    rules = mitigation.group_thresholds(scored.where("part = 'calibration'"), ["model_name"], "gender")
+    tested = scored.where("part = 'test'").drop("part")
+    mitigated = mitigation.apply_group_thresholds(tested.where("strategy = 'baseline'"), rules, ["model_name"], "gender")
+    mitigated = mitigated.withColumns({"strategy": F.lit("group_thresholds"), "prediction": F.col("mitigated_prediction")})
+    long = tested.unionByName(mitigated.select(*tested.columns))
     path = workspace(spark, data_dir, "mitigation_comparison")
     write_table(strategy_long_report(long, ["model_name"]), path)
-    rows.unpersist()
     return read_table(spark, path)
 
 
@@ -345,6 +339,45 @@ def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def prospective_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each year, models fitted on all earlier years rank that year's admissions by risk.
+
+    Only what is known at admission is a feature, and never gender.  Years
+    whose earlier years lack one of the outcomes are left out.  The models of
+    the latest year are saved with their recipe under ``models/prospective``.
+    """
+    rows_path = workspace(spark, data_dir, "admission_time_rows")
+    rows = labelled(admission_time_features(spark, data_dir)).withColumn("year", F.year("admittime").cast("int"))
+    # Rebalanced into files of a good size: each task of the many fits has enough rows to be worth starting.
+    write_table(rows.hint("rebalance"), rows_path)
+    rows = read_table(spark, rows_path)
+    # One row per calendar year: the loop below is over years, not over data.
+    outcomes = rows.groupBy("year").agg(F.count_if(F.col("label") == 0).alias("survived"), F.count_if(F.col("label") == 1).alias("died"))
+    tested, parts, models = [], [], {}
+    survived = died = 0
+    for year in outcomes.orderBy("year").collect():
+        if survived and died:
+            models = M.fit_many(rows.where(F.col("year") < year["year"]), {name: (name, None) for name in M.MODEL_NAMES}, admission_recipe())
+            parts.append(score_all(models, rows.where(F.col("year") == year["year"]), rows.columns))
+            tested.append((year["year"], survived + died, year["survived"] + year["died"]))
+        survived, died = survived + year["survived"], died + year["died"]
+    sizes = spark.createDataFrame(tested, "year int, n_train bigint, n_test bigint")
+    for name, model in models.items():
+        model.write().overwrite().save(workspace(spark, data_dir, "models", "prospective", name))
+    scores_path = workspace(spark, data_dir, "prospective_scores")
+    none = rows.limit(0).select(F.lit("").alias("model_name"), "year", "gender", "label", F.lit(0.0).alias("probability"))
+    write_table(reduce(DataFrame.unionByName, [part.select(*none.columns) for part in parts], none), scores_path)
+    scored = read_table(spark, scores_path)
+    keys = ["model_name", "year"]
+    of_gender = curves.areas(scored, [*keys, "gender"], score="probability").groupBy(*keys).agg(
+        *[F.max(F.when(F.col("gender") == value, F.col("auc"))).alias(f"auc_{value.lower()}") for value in GROUPS]
+    )
+    areas = curves.areas(scored, keys, score="probability")
+    return areas.join(of_gender, keys).join(sizes, "year").select(
+        "model_name", "year", "n_train", "n_test", "auc", "aupr", "auc_m", "auc_f"
+    )
+
+
 # ---------------------------------------------------------------- settings and folds
 
 
@@ -359,20 +392,24 @@ def _specs(spark: SparkSession, data_dir: str) -> list[tuple[int, str | None, di
                 params = loaded if isinstance(loaded, dict) else None
             except ValueError:
                 params = None
+            if params is None:
+                log.warning("setting %s: params are no JSON object, defaults are used", r["spec_id"])
         out.append((int(r["spec_id"]), r["model_name"], params))
     return out
 
 
-def _usable(name: str, params: dict | None) -> dict:
+def _usable(spec_id: int, name: str, params: dict | None) -> dict:
     """Overrides the classifier accepts; unknown keys and unusable values are dropped."""
     known = M.known_params(name)
     kept = {}
     for k, v in (params or {}).items():
-        if k in known:
-            try:
-                M.build_estimator(name, {k: v})
-            except (TypeError, ValueError):
-                continue
+        try:
+            if k not in known:
+                raise ValueError("no such parameter")
+            M.build_estimator(name, {k: v})
+        except (TypeError, ValueError) as error:
+            log.warning("setting %s: %s is left out: %s", spec_id, k, error)
+        else:
             kept[k] = v
     return kept
 
@@ -381,8 +418,8 @@ def train_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled(features(spark, data_dir))
     train, test = splits.split(rows, "hadm_id", TEST_FRACTION, SEED)
     specs = _specs(spark, data_dir)
-    fitted = {sid: (name, _usable(name, params)) for sid, name, params in specs if name in M.MODEL_NAMES}
-    models = _fit_specs(train, fitted)
+    fitted = {sid: (name, _usable(sid, name, params)) for sid, name, params in specs if name in M.MODEL_NAMES}
+    models = M.fit_many(train, fitted) if fitted else {}
     results = []
     aucs = {}
     if models:
@@ -399,59 +436,45 @@ def train_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(results, "spec_id bigint, model_name string, status string, test_auc double")
 
 
-def _fit_specs(train: DataFrame, fitted: Mapping[int, tuple[str, dict]], parallelism: int = 3) -> dict[int, PipelineModel]:
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            futures = {sid: pool.submit(M.fit, name, cached, params) for sid, (name, params) in fitted.items()}
-            return {sid: f.result() for sid, f in futures.items()}
-    finally:
-        cached.unpersist()
-
+def _fold_scores(spark: SparkSession, data_dir: str, jobs: Mapping[str, tuple[str, dict | None]], name: str) -> DataFrame:
+    """Out-of-fold scores of all labelled feature rows: each fold is scored by models fitted on the others.
 
-def _fold_scores(rows: DataFrame, jobs: Mapping[str, tuple[str, dict | None]], folds: int = FOLDS) -> DataFrame:
-    """Out-of-fold scores: for each job and fold, fit on the other folds and score the fold."""
-    marked = rows.withColumn("fold", splits.fold_of("hadm_id", folds, SEED)).persist(StorageLevel.MEMORY_AND_DISK)
+    The rows are stored once for all folds, and the scores once for all that is measured on them.
+    """
+    marked = labelled(features(spark, data_dir)).withColumn("fold", splits.fold_of("hadm_id", FOLDS, SEED))
+    rows_path = workspace(spark, data_dir, name, "rows")
+    write_table(marked, rows_path)
+    marked = read_table(spark, rows_path)
     keep = ["hadm_id", "label", "los_hours", "age", "fold"]
-    tasks = [(key, name, params, k) for key, (name, params) in jobs.items() for k in range(folds)]
 
-    def run(task):
-        key, name, params, k = task
-        model = M.fit(name, marked.where(F.col("fold") != k), params)
-        return M.score(model, marked.where(F.col("fold") == k), name, keep).withColumn("job", F.lit(key))
+    def run(fold: int) -> list[DataFrame]:
+        models = M.fit_many(marked.where(F.col("fold") != fold), jobs)
+        rows = marked.where(F.col("fold") == fold)
+        return [M.score(model, rows, jobs[key][0], keep).withColumn("job", F.lit(key)) for key, model in models.items()]
 
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        parts = list(pool.map(run, tasks))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out, marked
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        parts = [part for fold in pool.map(run, range(FOLDS)) for part in fold]
+    scores_path = workspace(spark, data_dir, name, "scores")
+    write_table(reduce(DataFrame.unionByName, parts), scores_path)
+    return read_table(spark, scores_path)
 
 
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = labelled(features(spark, data_dir))
-    scored, marked = _fold_scores(rows, {n: (n, None) for n in M.MODEL_NAMES})
+    scored = _fold_scores(spark, data_dir, {name: (name, None) for name in M.MODEL_NAMES}, "cross_validation_folds")
+    keys = ["model_name", "fold"]
+    sizes = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    areas = curves.areas(scored, keys, score="probability")
     path = workspace(spark, data_dir, "cross_validation")
-    areas = curves.areas(scored, ["job", "fold"], score="probability")
-    sizes = marked.groupBy("fold").agg(F.count(F.lit(1)).alias("n_rows"))
-    result = areas.join(sizes, "fold").select(
-        F.col("job").alias("model_name"), F.col("fold").cast("int").alias("fold"), "n_rows", "auc", "aupr"
-    )
-    write_table(result, path)
-    marked.unpersist()
+    write_table(sizes.join(areas, keys).select("model_name", F.col("fold").cast("int").alias("fold"), "n_rows", "auc", "aupr"), path)
     return read_table(spark, path)
 
 
 def tune_by_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = labelled(features(spark, data_dir))
-    specs = [(sid, name, _usable(name, params)) for sid, name, params in _specs(spark, data_dir) if name in M.MODEL_NAMES]
+    specs = [(sid, name, _usable(sid, name, params)) for sid, name, params in _specs(spark, data_dir) if name in M.MODEL_NAMES]
     if not specs:
         return spark.createDataFrame([], "model_name string, n_specs bigint, best_spec_id bigint, mean_auc double")
-    scored, marked = _fold_scores(rows, {str(sid): (name, params) for sid, name, params in specs})
-    path = workspace(spark, data_dir, "tuning_folds")
-    write_table(curves.areas(scored, ["job", "fold"], score="probability"), path)
-    marked.unpersist()
-    per_fold = read_table(spark, path)
+    jobs = {str(sid): (name, params) for sid, name, params in specs}
+    per_fold = curves.areas(_fold_scores(spark, data_dir, jobs, "tuning_folds"), ["job", "fold"], score="probability")
     names = spark.createDataFrame([(str(sid), name) for sid, name, _ in specs], "job string, model_name string")
     means = per_fold.groupBy("job").agg(F.avg("auc").alias("mean_auc")).join(names, "job")
     means = means.withColumn("spec_id", F.col("job").cast("bigint"))
