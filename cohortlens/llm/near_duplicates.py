@@ -28,7 +28,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import components
@@ -39,6 +39,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 20, 4
 
+#: Texts that all others sharing a key with them are compared with, in one turn.
+PIVOTS = 8
 #: Set sizes are cut into cells this wide on a log scale.
 SIZE_CELL = 0.03
 
@@ -214,23 +216,53 @@ def size_keys(texts: DataFrame, similarity: float) -> DataFrame:
     return rows.select("doc_id", F.xxhash64("shingle", F.least("cell", "own"), F.greatest("cell", "own")).alias("key"))
 
 
-def cross_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of texts of different classes that share a key."""
-    classes = members.select("key", "root").distinct()
-    several = classes.groupBy("key").agg(F.collect_set("root").alias("roots")).where("size(roots) > 1")
-    one = several.select("key", "roots", F.explode("roots").alias("root"))
-    two = one.select("key", "root", F.explode(F.filter("roots", lambda other: other > F.col("root"))).alias("root_b"))
-    left = members.select("key", "root", F.col("doc_id").alias("a"))
-    right = members.select("key", F.col("root").alias("root_b"), F.col("doc_id").alias("b"))
-    pairs = two.join(left, ["key", "root"]).join(right, ["key", "root_b"])
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def pivot_pairs(members: DataFrame, pivots: int | None, turn: int) -> DataFrame:
+    """Each text with up to ``pivots`` texts of other classes that share a key with it; None pairs it with all of them.
+
+    Pivots are the texts that come first by a hash, which differs for each
+    ``turn``.  A key with no more texts than that has all its pairs.
+    """
+    chosen = members.select("key", F.col("doc_id").alias("pivot"), F.col("root").alias("pivot_root"))
+    if pivots is not None:
+        order = Window.partitionBy("key").orderBy(F.xxhash64(F.lit(turn), "pivot"), "pivot")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots).drop("place")
+    pairs = members.join(chosen, "key").where("root <> pivot_root")
+    return pairs.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def linked_by_pivots(keys: DataFrame, links: DataFrame, sets: DataFrame, similarity: float, pivots: int | None) -> DataFrame:
+    """The root of every text that has links, after comparing texts of different classes that share a key.
+
+    All pairs of a key are compared if it has few texts.  Where it has many,
+    turns with other pivots go on, with linked classes joined in between, until
+    one of them finds no link.  So a group takes as many comparisons as it has
+    texts, not pairs.
+    """
+    turn = 0
+    while True:
+        joined = components(links).withColumnRenamed("id", "doc_id")
+        placed = keys.join(joined, "doc_id", "left").select("key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+        placed = stored(placed, "placed")
+        open_keys = placed.groupBy("key").agg(
+            F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("texts")
+        )
+        open_keys = open_keys.where((F.col("low") < F.col("high")) & (F.col("texts") > (pivots if turn else 0)))
+        members = stored(placed.join(open_keys.select("key"), "key"), "members")
+        found = stored(verified(pivot_pairs(members, pivots, turn), sets, similarity), "similar")
+        remove_stored(placed, members)
+        if found.isEmpty():
+            return joined
+        links, turn = links.union(found), turn + 1
+        if pivots is None:
+            return components(links).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, pivots: int | None = PIVOTS) -> DataFrame:
     """One row per document: doc_id, class_id (the smallest doc_id of its class) and kept.
 
     ``kept`` marks the one document of each class that stays, the one that gives
-    the class its id.  Texts equal but for case and white space are always in one
+    the class its id.  ``pivots`` bounds what a text is compared with per turn
+    and shared shingle; None compares all pairs.  Texts equal but for case and white space are always in one
     class, those without words too; null counts as empty.  Every column but
     doc_id and text is ignored.
     """
@@ -249,13 +281,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     texts_left = stored(shared_shingles(sets), "shared-shingles")
     near_hub = stored(verified(hub_pairs(texts_left, similarity), sets, similarity), "similar")
-    joined = components(near_hub).withColumnRenamed("id", "doc_id")
-    placed = size_keys(texts_left, similarity).join(joined, "doc_id", "left")
-    placed = stored(placed.select("key", "doc_id", F.coalesce("root", "doc_id").alias("root")), "placed")
-    several = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    pairs = cross_pairs(stored(placed.join(several.select("key"), "key"), "placed"))
-    links = near_hub.union(stored(verified(pairs, sets, similarity), "similar"))
-    groups = components(links)
+    keys = stored(size_keys(texts_left, similarity), "size-keys")
+    groups = linked_by_pivots(keys, near_hub, sets, similarity, pivots).withColumnRenamed("doc_id", "id")
+    remove_stored(texts_left, keys)
     smallest = groups.groupBy("root").agg(F.min("id").alias("first"))
     classes = stored(groups.join(smallest, "root").select("id", F.col("first").alias("root")), "classes")
 

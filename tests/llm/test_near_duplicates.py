@@ -82,3 +82,22 @@ def test_extra_columns_and_no_rows(make_docs):
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect()) == [1, 3]
     assert nd.near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_large_group_at_the_edge_of_similarity(make_docs):
+    """Copies with few different changes each, at a similarity just under and over 0.8 from each other."""
+    rng = random.Random(4)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+    changes = [(place, f"c{k}") for place in range(0, 300, 6) for k in range(2)]
+    rows = []
+    for doc_id in range(400):
+        words = list(base)
+        for place, word in rng.sample(changes, rng.choice([2, 5, 7, 8, 9, 12])):
+            words[place] = word
+        rows.append((doc_id, " ".join(words)))
+    expected = brute_force(rows)
+    got = {r.doc_id: r.class_id for r in nd.near_duplicate_classes(make_docs(rows)).collect()}
+    apart = sum(got[d] != expected[d] for d in got)
+    assert len(set(expected.values())) > 20 and apart <= 0.1 * len(rows), apart
+    every = {r.doc_id: r.class_id for r in nd.near_duplicate_classes(make_docs(rows), pivots=None).collect()}
+    assert every == expected
