@@ -131,8 +131,9 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndar
     first, sizes = starts_of(counts)[order], counts[order]
     longest = int(sizes[0]) if len(sizes) else 0
     active = np.searchsorted(-sizes, -np.arange(longest), "left")
-    came_from = np.zeros(scores.shape, np.uint8)
-    stay = np.arange(scores.shape[1], dtype=np.uint8)
+    number = np.min_scalar_type(scores.shape[1])
+    came_from = np.zeros(scores.shape, number)
+    stay = np.arange(scores.shape[1], dtype=number)
     total = np.zeros((len(sizes), scores.shape[1]), np.float32)
     for t in range(longest):
         n = active[t]
@@ -142,7 +143,7 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndar
         keep = now >= moved[:, None]
         came_from[at] = np.where(keep, stay, best[:, None])
         now[:] = np.where(keep, now, moved[:, None]) + scores[at]
-    labels = np.zeros(len(scores), np.uint8)
+    labels = np.zeros(len(scores), number)
     state = total.argmax(1)
     for t in range(longest - 1, -1, -1):
         n = active[t]

@@ -39,7 +39,8 @@ def label_domains(labels: DataFrame) -> DataFrame:
 
 def text_terms(text: Column) -> Column:
     """Lower-case words between blanks or line ends, with the symbols attached to them."""
-    return F.split(F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("\n"), F.lit(" ")), " ")
+    words = F.split(F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("\n"), F.lit(" ")), " ")
+    return F.array_remove(words, "")
 
 
 def _featured(docs: DataFrame, *keep: str) -> DataFrame:

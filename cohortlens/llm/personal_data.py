@@ -16,8 +16,9 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,11 +48,13 @@ LOOK_ALIKES = {
 SPELLED_DIGITS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
 _DIGIT_WORD = "|".join(SPELLED_DIGITS)
-_DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+"
-_AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
+# Blanks are read from the first of a run only, so a long run is read once.
+_BLANKS = r"(?<!\s)\s++"
+_DOT = rf"(?:{_BLANKS})?[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|{_BLANKS}dot\s+"
+_AT = rf"(?:{_BLANKS})?[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*"
 _DISGUISE = re.compile(
     rf"(?P<digits>\b(?:{_DIGIT_WORD})(?:[\s-]*(?:\b(?:{_DIGIT_WORD})\b|[0-9]))+)"
-    rf"|(?P<at>{_AT}|\s+at\s+(?=[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)*(?:{_DOT})[A-Za-z0-9-]))"
+    rf"|(?P<at>{_AT}|{_BLANKS}at\s+(?=[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)*(?:{_DOT})[A-Za-z0-9-]))"
     rf"|(?P<dot>{_DOT})",
     re.IGNORECASE,
 )
@@ -173,10 +176,12 @@ def find_personal_data(text: str) -> tuple[dict[str, list[Span]], dict[str, list
         new_text, new_starts, old_starts = rewritten
         folded = text if text.isascii() else text.translate(_FOLDED)
         taken = sorted(span for spans in plain.values() for span in spans)
+        starts, ends = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
         for kind, find in FINDERS.items():
             for span in find(new_text):
                 start, end = source_span(span, len(text), new_starts, old_starts, folded)
-                if not any(a < end and start < b for a, b in taken):
+                before = bisect_left(starts, end)
+                if not before or ends[before - 1] <= start:
                     disguised[kind].append((start, end))
     return plain, disguised
 

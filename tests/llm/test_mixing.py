@@ -46,3 +46,9 @@ def test_text_of_one_unwanted_domain_is_kept(spark):
     table = spark.createDataFrame([(i, 7 + i, [0.0, 1.0]) for i in range(50)], "doc_id bigint, n_tokens bigint, p array<double>")
     assert mixing.fit_limits(table, [None, 0.07]).where("rate = 1").count() == 50
     assert mixing.fit_limits(table.limit(0), [None, 0.07]).count() == 0
+
+
+def test_tokens_are_words_not_blanks(make_docs):
+    docs = make_docs([(1, None), (2, ""), (3, "a    b\n\n  c"), (4, " \n ")])
+    counts = {r.doc_id: r.n_tokens for r in mixing._featured(docs, "doc_id").collect()}
+    assert counts == {1: 0, 2: 0, 3: 3, 4: 0}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 
@@ -146,3 +147,23 @@ def test_rates_reach_target_shares(spark):
     assert abs(good / (good + bad) - 0.8) < 0.02
     assert rated.where("rate < 0 OR rate > 1").count() == 0
     assert mixing.fit_rates(table.limit(0), [0.8, 0.2]).count() == 0
+
+
+@pytest.mark.parametrize("n_languages", [3, 300])
+def test_language_path_equals_all_paths(n_languages):
+    """Viterbi labels against the best of all label sequences among the few languages that score at all."""
+    rng = np.random.default_rng(6)
+    likely = rng.choice(n_languages, 3, replace=False)
+    counts = np.array([4, 0, 6, 1])
+    scores = np.full((counts.sum(), n_languages), -1e4, np.float32)
+    scores[:, likely] = rng.normal(0, 3, (counts.sum(), 3))
+    labels, start = languages.best_path(scores, counts, 2.0), 0
+    for count in counts:
+        part = scores[start : start + count]
+
+        def total(path, part=part):
+            return part[np.arange(len(path)), list(path)].sum() - 2.0 * sum(a != b for a, b in zip(path, path[1:]))
+
+        best = max(map(total, itertools.product(likely, repeat=int(count))))
+        assert total(labels[start : start + count]) == pytest.approx(best)
+        start += count

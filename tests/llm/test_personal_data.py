@@ -84,3 +84,19 @@ def test_documents(make_docs):
     docs = make_docs([(1, None), (2, ""), (3, "a@b.c"), (3, "a@b.c")]).selectExpr("*", "'x' AS spans")
     got = sorted((r.doc_id, r.n_email, r.spans) for r in pd.find_in_documents(docs).collect())
     assert got == [(1, 0, ""), (2, 0, ""), (3, 1, "email:0:5"), (3, 1, "email:0:5")]
+
+
+def test_time_grows_with_the_text_only():
+    """Made-up text of a million blanks, and of very many addresses, each with one disguised address."""
+    disguise = "ann (at) host dot com"
+    start = time.perf_counter()
+    for text in (" " * 1_000_000 + disguise, " " * 1_000_000 + "x dot y", "a@b.com " * 100_000 + disguise):
+        plain, disguised = pd.find_personal_data(text)
+        assert len(disguised["email"]) == ("(at)" in text) and len(plain["email"]) == text.count("@b")
+    assert time.perf_counter() - start < 60
+
+
+def test_disguises_after_blanks_and_each_other():
+    cases = {"a  (at)  b   [dot] [dot] c": "a@b..c", "x   dot   dot y": "x.dot y", "one\n dot\t two": "one.two", "a ( at ) b": "a@b"}
+    for text, expected in cases.items():
+        assert pd.undisguised(text)[0] == expected
