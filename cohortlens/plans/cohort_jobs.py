@@ -177,41 +177,45 @@ def incremental_cohort_rows(
 def append_cohort_window(
     patients: DataFrame, admissions: DataFrame, path: str, until: str, hot: Mapping | None = None
 ) -> DataFrame:
-    """Append the rows loaded since the stored high-water mark up to ``until``.
+    """Append the rows loaded since the stored high-water mark up to ``until`` and return them.
 
     The rows land in a folder named for the mark they start from, so a run after
     a stop replaces what the stopped one left and never doubles rows; ``until``
-    becomes the new mark only after that write succeeds.  Returns the rows of this window:
-    none, and the mark stays, if ``until`` is not after the stored mark.
+    becomes the new mark only after that write succeeds.  A window that was
+    appended before gives its stored rows again and changes nothing.  Any other
+    ``until`` that is not after the mark ends no window and gives no rows.
     """
     spark = patients.sparkSession
-    marks = f"{path.rstrip('/')}/_marks"
-    since = snapshots.committed_mark(spark, marks)
+    base = path.rstrip("/")
+    marks = snapshots.committed_marks(spark, f"{base}/_marks")
+    known = marks.index(until) if until in marks else len(marks)
+    since = marks[known - 1] if known else None
+    start = (since or "start").replace(" ", "T").replace(":", "")
+    window = f"{base}/rows/window=from-{start}"
+    if known < len(marks):
+        return read_table(spark, window)
     rows = incremental_cohort_rows(patients, admissions, since, until, hot=hot)
     if since is not None:
         times = F.lit(until).cast("timestamp") > F.lit(since).cast("timestamp")
         if not spark.range(1).select(times).first()[0]:
             return rows.limit(0)
-    tag = f"from-{since or 'start'}".replace(" ", "T").replace(":", "")
-    write_table(rows, f"{path.rstrip('/')}/rows/window={tag}")
-    snapshots.commit(spark.range(0).select(F.lit(until).alias("until")), marks, mark=until)
-    return read_table(spark, f"{path.rstrip('/')}/rows/window={tag}")
+    write_table(rows, window)
+    snapshots.commit(spark.range(0).select(F.lit(until).alias("until")), f"{base}/_marks", mark=until)
+    return read_table(spark, window)
 
 
 def incremental_cohort_append(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
-    """Append the loads since the last call, up to ``until``, and return the whole appended table.
+    """Append the loads since the last call, up to ``until``, to the stored table and return what this window holds.
 
-    ``until`` is the last load time unless given.  The table and its mark are
-    kept between calls and sessions; a call with nothing new changes neither.
+    ``until`` is the last load time unless given.  The table and its marks are
+    kept between calls and sessions; the windows of consecutive calls share no
+    row, and calling again for the same window returns the same rows.
     """
     patients = inputs.patients(spark, data_dir)
     admissions = inputs.admissions(spark, data_dir)
     if until is None:
         last = F.date_format(F.max("ingested_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
         until = admissions.select(last.alias("last")).first()["last"]
-    base = workspace(spark, data_dir, "incremental_cohort")
-    if until is not None:
-        append_cohort_window(patients, admissions, base, until)
-    elif snapshots.committed_mark(spark, f"{base}/_marks") is None:
-        return incremental_cohort_rows(patients, admissions)
-    return read_table(spark, f"{base}/rows").drop("window")
+        if until is None:
+            return incremental_cohort_rows(patients, admissions)
+    return append_cohort_window(patients, admissions, workspace(spark, data_dir, "incremental_cohort"), until)

@@ -29,14 +29,12 @@ def committed_version(spark: SparkSession, path: str) -> int | None:
     return None if row is None or row["v"] is None else int(row["v"])
 
 
-def committed_mark(spark: SparkSession, path: str) -> str | None:
-    """The mark stored with the newest committed version, if any."""
-    version = committed_version(spark, path)
-    if version is None:
-        return None
+def committed_marks(spark: SparkSession, path: str) -> list[str | None]:
+    """The marks of all committed versions, oldest first: one short text per load."""
+    if committed_version(spark, path) is None:
+        return []
     log = spark.read.schema("version BIGINT, mark STRING").json(_log_path(path))
-    row = log.where(F.col("version") == version).select("mark").first()
-    return None if row is None else row["mark"]
+    return [row["mark"] for row in log.orderBy("version").collect()]
 
 
 def version_path(path: str, version: int) -> str:
