@@ -176,7 +176,9 @@ def shared_shingles(sets: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("ranked"),
         (F.sum(F.log("count")) / F.col("n")).alias("typical"),
     )
-    return ranked.select("doc_id", "n", "typical", F.col("ranked.shingle").alias("shared"))
+    texts = stored(ranked.select("doc_id", "n", "typical", F.col("ranked.shingle").alias("shared")), "shared-shingles")
+    remove_stored(counts)
+    return texts
 
 
 def rarest(needed: Column) -> Column:
@@ -188,13 +190,16 @@ def rarest(needed: Column) -> Column:
     return F.slice("shared", F.lit(1), F.greatest(places, F.lit(0)).cast("int"))
 
 
-def hub_pairs(texts: DataFrame, similarity: float) -> DataFrame:
-    """Each text with the most typical one of those that share a rare shingle with it."""
+def near_hubs(texts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links of each text to the most typical one of those that share a rare shingle with it."""
     needed = F.ceil(similarity * F.col("n") - 1e-6)
     rows = stored(texts.select("doc_id", "typical", F.explode(rarest(needed)).alias("key")), "rare-shingles")
     hubs = rows.groupBy("key").agg(F.max_by("doc_id", F.struct("typical", "doc_id")).alias("hub"))
     a, b = F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")
-    return rows.join(hubs, "key").where("doc_id <> hub").select(a, b).distinct()
+    pairs = rows.join(hubs, "key").where("doc_id <> hub").select(a, b).distinct()
+    links = stored(verified(pairs, sets, similarity), "similar")
+    remove_stored(rows)
+    return links
 
 
 def size_keys(texts: DataFrame, similarity: float) -> DataFrame:
@@ -238,7 +243,7 @@ def linked_by_pivots(keys: DataFrame, links: DataFrame, sets: DataFrame, similar
     one of them finds no link.  So a group takes as many comparisons as it has
     texts, not pairs.
     """
-    turn = 0
+    turn, tables = 0, []
     while True:
         joined = components(links).withColumnRenamed("id", "doc_id")
         placed = keys.join(joined, "doc_id", "left").select("key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
@@ -249,12 +254,17 @@ def linked_by_pivots(keys: DataFrame, links: DataFrame, sets: DataFrame, similar
         open_keys = open_keys.where((F.col("low") < F.col("high")) & (F.col("texts") > (pivots if turn else 0)))
         members = stored(placed.join(open_keys.select("key"), "key"), "members")
         found = stored(verified(pivot_pairs(members, pivots, turn), sets, similarity), "similar")
+        tables.append(found)
         remove_stored(placed, members)
-        if found.isEmpty():
+        last = found.isEmpty()
+        if not last:
+            remove_stored(joined)
+            links, turn = links.union(found), turn + 1
+            if pivots is None:
+                joined, last = components(links).withColumnRenamed("id", "doc_id"), True
+        if last:
+            remove_stored(*tables)
             return joined
-        links, turn = links.union(found), turn + 1
-        if pivots is None:
-            return components(links).withColumnRenamed("id", "doc_id")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, pivots: int | None = PIVOTS) -> DataFrame:
@@ -279,11 +289,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, pivo
     sets = stored(shingles_of(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")), "shingles")
     remove_stored(keys, shared)
 
-    texts_left = stored(shared_shingles(sets), "shared-shingles")
-    near_hub = stored(verified(hub_pairs(texts_left, similarity), sets, similarity), "similar")
+    texts_left = shared_shingles(sets)
+    near_hub = near_hubs(texts_left, sets, similarity)
     keys = stored(size_keys(texts_left, similarity), "size-keys")
     groups = linked_by_pivots(keys, near_hub, sets, similarity, pivots).withColumnRenamed("doc_id", "id")
-    remove_stored(texts_left, keys)
+    remove_stored(texts_left, keys, sets, near_hub)
     smallest = groups.groupBy("root").agg(F.min("id").alias("first"))
     classes = stored(groups.join(smallest, "root").select("id", F.col("first").alias("root")), "classes")
 
@@ -294,6 +304,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, pivo
         ),
         "text-classes",
     )
+    remove_stored(texts, groups, classes)
     return found.select("doc_id", "words_hash").join(text_classes, "words_hash").select(
         "doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept")
     )

@@ -2,6 +2,10 @@
 
 A stored table cuts the lineage of a long job: if an executor is lost, later
 steps read the files again instead of recomputing everything before them.
+
+Operators delete their tables once nothing reads them.  What a returned result
+still reads stays; ``remove_all_stored`` deletes it when the result is no
+longer needed.
 """
 
 from __future__ import annotations
@@ -12,10 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.session import shared_dir
 
+#: Names of the folders that this process has made and not deleted.
+_made: set[str] = set()
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_dir(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+    folder = f"{name}-{uuid.uuid4().hex}"
+    _made.add(folder)
+    return f"{shared_dir(spark)}/corpus/{folder}"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -26,12 +35,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def remove_stored(*tables: DataFrame) -> None:
-    """Delete tables made by ``stored`` that nothing reads any more."""
+    """Delete tables made by ``stored`` in this process that nothing reads any more."""
     for table in tables:
-        spark = table.sparkSession
-        folders = {name.rsplit("/", 1)[0] for name in table.inputFiles()}
+        folders = {name.rsplit("/", 2)[-2] for name in table.inputFiles()}
+        if folders - _made:
+            raise ValueError(f"not made by this process: {sorted(folders - _made)}")
         for folder in folders:
-            if folder.rsplit("/", 2)[-2] != "corpus":
-                raise ValueError(f"{folder} is not an intermediate table")
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            _remove(table.sparkSession, folder)
+
+
+def remove_all_stored(spark: SparkSession) -> None:
+    """Delete all folders that this process has made; results that read them can't be used any more."""
+    for folder in list(_made):
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/corpus/{folder}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _made.discard(folder)

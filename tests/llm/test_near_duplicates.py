@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from cohortlens.llm import near_duplicates as nd
+from cohortlens.llm import storage
 
 
 def brute_force(rows):
@@ -101,3 +102,15 @@ def test_large_group_at_the_edge_of_similarity(make_docs):
     assert len(set(expected.values())) > 20 and apart <= 0.1 * len(rows), apart
     every = {r.doc_id: r.class_id for r in nd.near_duplicate_classes(make_docs(rows), pivots=None).collect()}
     assert every == expected
+
+
+def test_only_tables_that_the_result_reads_are_left(spark, make_docs):
+    """Checked on a table with near copies, then all that is left is removed."""
+    words = [f"w{i}" for i in range(100)]
+    docs = make_docs([(1, " ".join(words)), (2, " ".join([*words, "x"])), (3, "other")])
+    before = set(storage._made)
+    rows = nd.near_duplicate_classes(docs)
+    assert sorted(name.rsplit("-", 1)[0] for name in storage._made - before) == ["sketches", "text-classes"]
+    assert {r.doc_id: r.class_id for r in rows.collect()} == {1: 1, 2: 1, 3: 3}
+    storage.remove_all_stored(spark)
+    assert not storage._made
