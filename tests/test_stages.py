@@ -52,13 +52,14 @@ def test_overwriting_a_table_removes_its_record(spark, tmp_path):
 
 def test_each_call_appends_one_window(spark, tiny, inputs_copy):
     folder, late = str(inputs_copy), "2023-01-01 00:00:00"
-    first = cohort_jobs.incremental_cohort_append(spark, folder, late).count()
-    assert cohort_jobs.incremental_cohort_append(spark, folder, "2021-01-01 00:00:00").count() == first > 0
+    first = cohort_jobs.incremental_cohort_append(spark, folder, late)
+    assert first.count() > 0
+    assert cohort_jobs.incremental_cohort_append(spark, folder, "2021-01-01 00:00:00").count() == 0
     everything = cohort_jobs.cohort_with(spark, folder, "ingested_at")
     for _ in range(2):
-        appended = cohort_jobs.incremental_cohort_append(spark, folder)
-        assert appended.count() == everything.count() > first
-        assert appended.exceptAll(everything.select(*appended.columns)).isEmpty()
+        rest = cohort_jobs.incremental_cohort_append(spark, folder)
+        assert rest.count() == everything.count() - first.count() > 0
+        assert first.union(rest).exceptAll(everything.select(*rest.columns)).isEmpty()
 
 
 def test_append_after_a_stop_replaces_unfinished_rows(spark, inputs_copy, monkeypatch):
