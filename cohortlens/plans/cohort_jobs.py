@@ -17,6 +17,8 @@ from cohortlens.operators import cohort as C
 from cohortlens.operators.features import age_bucket_column
 from cohortlens.operators.history import prior_history
 from cohortlens.operators.joins import hot_keys
+from cohortlens.operators.survival import follow_up, survival_curve
+from cohortlens.operators.waiting import emergency_visits, waits_by_crowding, with_crowding
 from cohortlens.operators import versions as V
 from cohortlens.plans import inputs
 from cohortlens.session import workspace
@@ -161,6 +163,22 @@ def outcome_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def emergency_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long women and men of the cohort wait in the emergency department when it is equally crowded."""
+    loads = inputs.admissions(spark, data_dir).select(*C.ADMISSION_COLUMNS, "edregtime", "edouttime", "ingested_at")
+    visits = with_crowding(emergency_visits(V.latest_admission_versions(loads)))
+    cohort = C.build_cohort(inputs.patients(spark, data_dir), visits, carry=["crowding", "wait"], hot=hot_keys(loads, "subject_id"))
+    return waits_by_crowding(cohort)
+
+
+def survival_after_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of women and men still alive on each day after they first left hospital."""
+    patients = inputs.patients(spark, data_dir)
+    loads = inputs.admissions(spark, data_dir).select(*C.ADMISSION_COLUMNS, "ingested_at")
+    cohort = C.build_cohort(patients, V.latest_admission_versions(loads), hot=hot_keys(loads, "subject_id"))
+    return survival_curve(follow_up(cohort.where("label = 0"), patients))
+
+
 def incremental_cohort_rows(
     patients: DataFrame, admissions: DataFrame, since=None, until=None, hot: Mapping | None = None
 ) -> DataFrame:

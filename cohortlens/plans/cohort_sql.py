@@ -161,3 +161,46 @@ SELECT * FROM (
   FROM ({LATEST_ADMISSION_VERSIONS_SQL}) v
 ) s WHERE list_contains([by_flag, by_time, by_location], true) AND list_contains([by_flag, by_time, by_location], false)
 """
+
+# Every visit is compared with every other one.
+EMERGENCY_WAITS_SQL = f"""
+WITH visits AS (
+  SELECT hadm_id, {lenient_ts_sql('edregtime')} AS reg, {lenient_ts_sql('edouttime')} AS out
+  FROM ({LATEST_ADMISSION_VERSIONS_SQL}) v WHERE {lenient_ts_sql('edouttime')} > {lenient_ts_sql('edregtime')}
+),
+crowds AS (
+  SELECT v.hadm_id, count(o.hadm_id) AS crowding,
+         CAST(floor(epoch(any_value(v.out))) - floor(epoch(any_value(v.reg))) AS DOUBLE) / 3600 AS wait
+  FROM visits v LEFT JOIN visits o ON o.reg <= v.reg AND v.reg < o.out AND o.hadm_id <> v.hadm_id GROUP BY v.hadm_id
+),
+ranked AS (
+  SELECT gender, crowding, wait, rank() OVER (ORDER BY crowding) - 1 AS lower, count(*) OVER () AS total
+  FROM ({CURRENT_COHORT_SQL}) c JOIN crowds USING (hadm_id)
+)
+SELECT CAST(4 * lower // total AS INTEGER) AS band, gender, CAST(count(*) AS BIGINT) AS n, avg(crowding) AS mean_crowding,
+       avg(wait) AS mean_wait, median(wait) AS median_wait
+FROM ranked GROUP BY 1, 2
+"""
+
+_DOD = "CASE WHEN regexp_full_match(dod, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(dod AS DATE) END"
+
+SURVIVAL_AFTER_DISCHARGE_SQL = f"""
+WITH people AS (
+  SELECT subject_id, gender, CAST(min(dischtime) AS DATE) AS start
+  FROM ({CURRENT_COHORT_SQL}) c WHERE label = 0 AND dischtime IS NOT NULL GROUP BY subject_id, gender
+),
+followed AS (
+  SELECT gender, died IS NOT NULL AS dead, coalesce(died, last) - start AS day
+  FROM people JOIN (SELECT subject_id, min({_DOD}) AS died FROM patients GROUP BY subject_id) d USING (subject_id),
+       (SELECT max({_DOD}) AS last FROM patients) e
+  WHERE start <= last AND (died IS NULL OR died >= start)
+),
+days AS (
+  SELECT d.gender, d.day, count(*) AS at_risk, count(*) FILTER (WHERE f.dead AND f.day = d.day) AS deaths
+  FROM (SELECT DISTINCT gender, day FROM followed WHERE dead) d JOIN followed f ON f.gender = d.gender AND f.day >= d.day
+  GROUP BY d.gender, d.day
+)
+SELECT gender, CAST(day AS INTEGER) AS day, CAST(at_risk AS BIGINT) AS at_risk, CAST(deaths AS BIGINT) AS deaths,
+       product(1 - deaths / CAST(at_risk AS DOUBLE)) OVER (PARTITION BY gender ORDER BY day) AS survival
+FROM days
+"""

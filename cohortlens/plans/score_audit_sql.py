@@ -276,3 +276,45 @@ crude AS (
 SELECT model_name, metric, crude_gap, adjusted_m, adjusted_f, abs(adjusted_m - adjusted_f) AS adjusted_gap, n_strata, covered
 FROM crude JOIN adjusted USING (model_name, metric)
 """
+
+_VIEWS = {"reported": "a.ingested_at < k.cutoff", "restated": "true"}
+
+
+def _view_sql(loaded: str) -> str:
+    """Size and recall gap per model and cutoff, from the versions that a cutoff sees."""
+    stays = f"""(SELECT * FROM (
+      SELECT k.cutoff, a.*, row_number() OVER (PARTITION BY k.cutoff, hadm_id ORDER BY ingested_at DESC) AS rn
+      FROM cutoffs k JOIN admissions a ON {loaded}
+    ) v WHERE rn = 1)"""
+    return f"""
+  SELECT model_name, cutoff, count(*) AS n,
+         abs(max(tpr) FILTER (WHERE gender = 'M') - max(tpr) FILTER (WHERE gender = 'F')) AS gap
+  FROM (
+    SELECT s.model_name, s.cutoff, c.gender, coalesce(
+             count(*) FILTER (WHERE label = 1 AND score > 0.5) OVER g
+             / CAST(nullif(count(*) FILTER (WHERE label = 1) OVER g, 0) AS DOUBLE), 0) AS tpr
+    FROM ({cohort_sql(stays, carry=('cutoff',))}) c JOIN seen s ON s.hadm_id = c.hadm_id AND s.cutoff = c.cutoff
+    WHERE s.score IS NOT NULL AND NOT isnan(s.score)
+    WINDOW g AS (PARTITION BY s.model_name, s.cutoff, c.gender)
+  ) t GROUP BY model_name, cutoff"""
+
+
+# Both views are built anew at every cutoff.
+RESTATED_GAPS_SQL = f"""
+WITH cutoffs AS (
+  SELECT unnest(generate_series(date_trunc('month', lo) + INTERVAL 1 MONTH, date_trunc('month', hi) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS cutoff
+  FROM (SELECT min(scored_at) AS lo, greatest(max(scored_at), (SELECT max(ingested_at) FROM admissions)) AS hi FROM risk_scores) b
+),
+seen AS (
+  SELECT * FROM (
+    SELECT k.cutoff, r.*, row_number() OVER (PARTITION BY k.cutoff, hadm_id, model_name ORDER BY scored_at DESC, score_id DESC) AS rn
+    FROM cutoffs k JOIN risk_scores r ON r.scored_at < k.cutoff
+  ) v WHERE rn = 1
+),
+reported AS ({_view_sql(_VIEWS['reported'])}),
+restated AS ({_view_sql(_VIEWS['restated'])})
+SELECT m.model_name, CAST(m.cutoff AS DATE) AS cutoff, CAST(coalesce(a.n, 0) AS BIGINT) AS reported_n, a.gap AS reported_gap,
+       CAST(coalesce(b.n, 0) AS BIGINT) AS restated_n, b.gap AS restated_gap
+FROM (SELECT DISTINCT model_name, cutoff FROM seen) m
+LEFT JOIN reported a USING (model_name, cutoff) LEFT JOIN restated b USING (model_name, cutoff)
+"""

@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators import case_mix, curves, fairness, mitigation, subgroups
-from cohortlens.operators.cohort import build_cohort
+from cohortlens.operators import case_mix, curves, fairness, mitigation, restated, subgroups
+from cohortlens.operators.cohort import ADMISSION_COLUMNS, build_cohort
 from cohortlens.operators.features import age_bucket_column
+from cohortlens.operators.joins import hot_keys
 from cohortlens.operators.scoring import attach_scores
 from cohortlens.operators.versions import latest_scores
 from cohortlens.plans import inputs
@@ -138,6 +139,21 @@ def gap_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.join(gaps, on, "inner").select(MODEL, "year", "n", *fairness.GAP_NAMES.values())
 
 
+def restated_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the recall gap as an audit would have reported it then, and as the outcomes known today give it."""
+    loads = inputs.admissions(spark, data_dir).select(*ADMISSION_COLUMNS, "ingested_at")
+    scores = inputs.risk_scores(spark, data_dir).select("hadm_id", MODEL, "scored_at", "score_id", "score")
+    stays = restated.versions_in_force(loads, ["hadm_id"], ["ingested_at"], "stay")
+    cohort = build_cohort(
+        inputs.patients(spark, data_dir), stays, carry=["stay_from", "stay_to"], hot=hot_keys(loads, "subject_id")
+    )
+    versions = restated.versions_in_force(scores, ["hadm_id", MODEL], ["scored_at", "score_id"], "score")
+    models = scores.groupBy(MODEL).agg(restated.next_month(F.min("scored_at")).alias("first"))
+    times = scores.select("scored_at").union(loads.select("ingested_at"))
+    last = times.agg(restated.next_month(F.max("scored_at")).alias("last")).scalar()
+    return restated.monthly_gaps(cohort, versions, models, last)
+
+
 def gap_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = fairness.confusion_counts(scored(spark, data_dir), [MODEL, "gender"])
     return fairness.gap_significance(counts, [MODEL])
