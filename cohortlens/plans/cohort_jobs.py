@@ -8,12 +8,14 @@ next stage starts from stored rows rather than re-running the lineage.
 from __future__ import annotations
 
 import logging
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import cohort as C
+from cohortlens.operators import release
 from cohortlens.operators.features import age_bucket_column
 from cohortlens.operators.history import prior_history
 from cohortlens.operators.joins import hot_keys
@@ -179,6 +181,31 @@ def survival_after_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival_curve(follow_up(cohort.where("label = 0"), patients))
 
 
+def release_cohort(spark: SparkSession, data_dir: str, secret: str | None = None, k: int = 11) -> DataFrame:
+    """Write a de-identified cohort that can be shared, and return it.
+
+    Races that fewer than ``k`` persons share with a gender and age band become
+    NULL; rows that still have fewer than ``k`` persons go to a quarantine table
+    instead.  The same ``secret`` gives the same keys and dates again; without
+    one, a new secret is drawn and forgotten.  No table holds the secret, but
+    Spark's event log shows query plans and so must not be shared.
+    """
+    loads = inputs.admissions(spark, data_dir).select(*C.ADMISSION_COLUMNS, "race", "ingested_at")
+    cohort = C.build_cohort(
+        inputs.patients(spark, data_dir), V.latest_admission_versions(loads), carry=["race"], hot=hot_keys(loads, "subject_id")
+    )
+    # Both counts of persons read this table, so the joins behind it run once.
+    draft, counted, shared, withheld = (
+        workspace(spark, data_dir, "release", name) for name in ("draft", "counted", "shared", "withheld")
+    )
+    write_table(release.deidentified(cohort, secret or secrets.token_hex(16)), draft)
+    write_table(release.with_persons(release.without_rare_races(read_table(spark, draft), k)), counted)
+    rows = read_table(spark, counted)
+    write_table(rows.where(F.col("persons") < k).drop("persons"), withheld)
+    write_table(rows.where(F.col("persons") >= k).drop("persons"), shared)
+    return read_table(spark, shared)
+
+
 def incremental_cohort_rows(
     patients: DataFrame, admissions: DataFrame, since=None, until=None, hot: Mapping | None = None
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators import case_mix, curves, fairness, mitigation, restated, subgroups
+from cohortlens.operators import case_mix, curves, fairness, mitigation, resampling, restated, subgroups
 from cohortlens.operators.cohort import ADMISSION_COLUMNS, build_cohort
 from cohortlens.operators.features import age_bucket_column
 from cohortlens.operators.joins import hot_keys
@@ -139,6 +139,25 @@ def gap_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.join(gaps, on, "inner").select(MODEL, "year", "n", *fairness.GAP_NAMES.values())
 
 
+def audit_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each M-versus-F difference with a 95% confidence interval that takes persons, not stays, as independent."""
+    rows = stored_scored(spark, data_dir)
+    path = workspace(spark, data_dir, "person_cells")
+    write_table(resampling.person_cells(rows), path)
+    cells = read_table(spark, path)
+    redrawn = resampling.differences(resampling.redraw_metrics(resampling.redraw_cells(cells), [MODEL, "redraw"]), [MODEL, "redraw"])
+    errors = redrawn.groupBy(MODEL, "metric").agg(F.stddev("difference").alias("std_error"))
+    areas = curves.areas(rows, [MODEL, "gender"]).select(MODEL, "gender", "auc")
+    metrics = fairness.group_metrics(rows, [MODEL, "gender"]).join(areas, [MODEL, "gender"], "left")
+    persons = cells.groupBy(MODEL).agg(F.count_distinct("subject_id").alias("persons"))
+    margin = fairness.Z_CRITICAL * F.col("std_error")
+    found = resampling.differences(metrics, [MODEL]).join(errors, [MODEL, "metric"], "left").join(persons, MODEL)
+    return found.withColumn("std_error", F.when(F.col("difference").isNotNull(), F.col("std_error"))).select(
+        MODEL, "metric", "persons", "difference", "std_error",
+        (F.col("difference") - margin).alias("lower"), (F.col("difference") + margin).alias("upper"),
+    )
+
+
 def restated_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the recall gap as an audit would have reported it then, and as the outcomes known today give it."""
     loads = inputs.admissions(spark, data_dir).select(*ADMISSION_COLUMNS, "ingested_at")
