@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import classifiers as M
-from cohortlens.operators import curves, fairness, mitigation, splits
+from cohortlens.operators import curves, fairness, mitigation, proxies, splits
 from cohortlens.operators.cohort import GROUPS, build_cohort
 from cohortlens.operators.features import category_index as index_categories
 from cohortlens.operators.features import admission_recipe, feature_recipe, featurize, one_hot
@@ -106,22 +106,48 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def featurize_with_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the categorical recipe on the whole cohort, save it, and return the vectors."""
-    from pyspark.ml.functions import vector_to_array
-
+def _with_categoricals(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """The categorical recipe, fitted on the whole cohort and saved, and the rows it gives."""
     cohort = build_cohort(
         inputs.patients(spark, data_dir), inputs.admissions(spark, data_dir), carry=["admission_type", "insurance"]
     )
     recipe = feature_recipe(categorical=("admission_type", "insurance")).fit(cohort)
     recipe.write().overwrite().save(workspace(spark, data_dir, "recipes", "categorical"))
-    out = recipe.transform(cohort)
+    return recipe, recipe.transform(cohort)
+
+
+def featurize_with_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the categorical recipe on the whole cohort, save it, and return the vectors."""
+    from pyspark.ml.functions import vector_to_array
+
+    _, out = _with_categoricals(spark, data_dir)
     return out.select(
         "hadm_id", "subject_id", "gender", "label", "admission_type_idx", "insurance_idx",
         vector_to_array("features").alias("features"),
     )
 
 
+def gender_proxy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well boosted trees tell a patient's gender from each model feature, and from all of them, on persons not seen before."""
+    recipe, rows = _with_categoricals(spark, data_dir)
+    path = workspace(spark, data_dir, "gender_proxies")
+    marked = splits.mark_split(rows, "subject_id", TEST_FRACTION, SEED).select("gender", "features", "is_test")
+    write_table(marked, f"{path}/rows")
+    marked = read_table(spark, f"{path}/rows")
+    # The vector holds one entry per admission type, one per insurance, the age band and the length of stay.
+    types, insurances = (len(labels) for labels in recipe.stages[0].labelsArray)
+    width = types + insurances
+    feature_sets = {
+        "admission_type": range(types), "insurance": range(types, width),
+        "age_bucket": [width], "los_hours": [width + 1], "all": range(width + 2),
+    }
+    write_table(proxies.group_scores(marked, feature_sets), f"{path}/scores")
+    areas = curves.areas(read_table(spark, f"{path}/scores"), ["feature_set"], score="probability")
+    sizes = marked.agg(F.count_if(~F.col("is_test")).alias("n_train"), F.count_if("is_test").alias("n_test"))
+    names = sizes.select(F.explode(F.array(*map(F.lit, feature_sets))).alias("feature_set"), "n_train", "n_test")
+    return names.join(areas, "feature_set", "left").select("feature_set", "n_train", "n_test", "auc")
+
+
 # ---------------------------------------------------------------- training
 
 
