@@ -27,7 +27,7 @@ PAGE_RULES = (
     ("block", "net", "/fr/"),
 )
 
-#: The most rules sent to every task; more than these belong in a join.
+#: The most rules sent to every task; ``judge_urls_by_join`` takes any number.
 MAX_RULES = 2_000_000
 
 #: What ``page_verdicts`` returns, in DuckDB SQL over the pages table.
@@ -61,7 +61,7 @@ def build_trie(rules: Iterable[tuple[str, str, str]]) -> dict:
     root: dict = {}
     for count, (verdict, host, path) in enumerate(rules):
         if count >= MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} rules")
+            raise ValueError(f"more than {MAX_RULES} rules; judge_urls_by_join takes any number")
         node = root
         for label in reversed(host.split(".")):
             node = node.setdefault(label, {})
@@ -128,6 +128,47 @@ def judge_urls(
     return parts.withColumn("found", decide("host", "path")).select(key, "host", "path", "found.rule", "found.verdict")
 
 
+def _last_labels(host: Column, count: Column) -> Column:
+    """The last ``count`` labels of a host."""
+    return F.array_join(F.slice(F.split(host, r"\."), -count, count), ".")
+
+
+def _first_segments(path: Column, count: Column) -> Column:
+    """The first ``count`` whole segments of a path, each with its slash."""
+    return F.array_join(F.transform(F.slice(F.split(path, "/"), F.lit(1), count), lambda segment: F.concat(segment, F.lit("/"))), "")
+
+
+def judge_urls_by_join(pages: DataFrame, rules: DataFrame, key: str = "page_id", default: str = "allow") -> DataFrame:
+    """What ``judge_urls`` returns, for rules that are too many to send to every task.
+
+    ``rules`` has the columns verdict, host and path; rows without a host or path fit nothing.
+    Each distinct url is looked up under every host and every run of whole
+    path segments that a rule can have, so urls meet only rules that share both.
+    """
+    whole = F.size(F.split("path", "/")) - 1
+    known = rules.where("host IS NOT NULL AND path IS NOT NULL").select(
+        F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), (F.col("verdict") == "allow").alias("allows"),
+        F.col("verdict").alias("rule_verdict"), F.size(F.split("host", r"\.")).alias("labels"), _first_segments(F.col("path"), whole).alias("start"),
+    )
+    deepest = known.agg(F.max("labels").alias("labels"), F.max(F.size(F.split("rule_path", "/")) - 1).alias("segments")).first()
+    host, path = url_parts(F.col("url"))
+    parts = pages.select(F.col(key), host.alias("host"), path.alias("path"))
+    labels = F.least(F.size(F.split("host", r"\.")), F.lit(deepest["labels"] or 1))
+    segments = F.least(whole, F.lit(deepest["segments"] or 0))
+    places = parts.select("host", "path").distinct().withColumn("labels", F.explode(F.sequence(F.lit(1), labels)))
+    places = places.withColumn("segments", F.explode(F.sequence(F.lit(0), segments))).select(
+        "host", "path", _last_labels(F.col("host"), F.col("labels")).alias("rule_host"),
+        _first_segments(F.col("path"), F.col("segments")).alias("start"),
+    )
+    fitting = places.join(known, ["rule_host", "start"]).where(F.startswith("path", "rule_path"))
+    longest = F.max(F.struct("labels", F.length("rule_path"), "allows", "rule_host", "rule_path", "rule_verdict"))
+    decided = fitting.groupBy("host", "path").agg(longest.alias("best"))
+    return parts.join(decided, ["host", "path"], "left").select(
+        key, "host", "path", F.concat("best.rule_host", "best.rule_path").alias("rule"),
+        F.coalesce("best.rule_verdict", F.lit(default)).alias("verdict"),
+    )
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every row of ``pages``."""
     return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), PAGE_RULES)
