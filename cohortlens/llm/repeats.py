@@ -11,7 +11,9 @@ such a symbol stand for themselves.  Those candidates are then compared by
 their own words.  Spark counts names and windows; a passage that very many
 texts share is one count, and its rows can be split between tasks.
 
-Words and windows are compared by 64-bit hashes.
+Symbols only choose candidates, so 64-bit hashes do for them.  What is removed is
+decided by 128 bits a window: at 64, a corpus of trillions of windows would hold
+unequal ones with one hash, and lose their words.
 """
 
 from __future__ import annotations
@@ -20,10 +22,11 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.near_duplicates import hash_words, mixed
+from cohortlens.llm.near_duplicates import mixed
 from cohortlens.llm.recompression import reaches
 from cohortlens.llm.storage import remove_stored, stored
 from cohortlens.llm.text_blocks import WordTable, map_texts, starts_of
@@ -34,6 +37,12 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+def word_hashes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent 64-bit hashes of each word."""
+    both = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.uint64).reshape(-1, 2)
+    return both[:, 0].copy(), both[:, 1].copy()
+
+
 def stretch_hashes(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hashes of the words from ``first`` to ``last`` (both included), wherever they stand."""
     powers = np.cumprod(np.full(len(words), _BASE, np.uint64))
@@ -58,40 +67,65 @@ def named_stretches(words: np.ndarray, counts: np.ndarray, window: int = WINDOW)
     return hashes, np.append(text, text_of[alone]), np.append(from_, alone), np.append(to, alone)
 
 
-def at_most_twice(hashes: np.ndarray, text: np.ndarray, n_texts: int) -> pa.Array:
-    """Per text its distinct hashes, those that occur in it more than once listed twice."""
-    order = np.lexsort((hashes, text))
-    hashes, text = hashes[order], text[order]
-    third = np.zeros(len(hashes), bool)
-    third[2:] = (hashes[2:] == hashes[:-2]) & (text[2:] == text[:-2])
+def at_most_twice(text: np.ndarray, n_texts: int, hashes: np.ndarray, checks: np.ndarray | None = None) -> pa.Array:
+    """Per text its distinct hashes, those that occur in it more than once listed twice.
+
+    With ``checks``, a second hash of the same items, the lists hold pairs of both.
+    """
+    parts = [hashes] if checks is None else [hashes, checks]
+    order = np.lexsort((*parts, text))
+    text, parts = text[order], [part[order] for part in parts]
+    third = np.zeros(len(text), bool)
+    third[2:] = np.all([part[2:] == part[:-2] for part in (text, *parts)], axis=0)
     sizes = np.bincount(text[~third], minlength=n_texts)
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pa.array(hashes[~third].view(np.int64)))
+    values = [pa.array(part[~third].view(np.int64)) for part in parts]
+    items = values[0] if checks is None else pa.StructArray.from_arrays(values, ["hash", "check"])
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), items)
 
 
-def _hashed(texts: list[list[bytes]], table: WordTable) -> tuple[np.ndarray, np.ndarray]:
+def _hashed(texts: list[list[bytes]], table: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both hashes of every word, and the words of each text."""
     rows, counts = table.look_up(texts)
-    return table.columns[0][rows], counts
+    words, checks = (column[rows] for column in table.columns)
+    return words, checks, counts
 
 
 def _words(column: pa.Array) -> list[list[bytes]]:
     return [(text or b"").split() for text in column.cast(pa.binary()).to_pylist()]
 
 
-def _per_text(column: pa.ListArray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column and the text that each belongs to."""
-    sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.repeat(np.arange(n_texts), sizes)
+def _text_of_items(column: pa.ListArray, n_texts: int) -> np.ndarray:
+    """The text that each value of a list column belongs to."""
+    return np.repeat(np.arange(n_texts), column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
 
 
-def _is_listed(hashes: np.ndarray, text: np.ndarray, listed: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def _unsigned(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def _is_listed(hashes: np.ndarray, text: np.ndarray, column: pa.ListArray, n_texts: int) -> np.ndarray:
     """Whether each hash is among those listed for its own text."""
-    return np.isin(mixed(hashes) + text.astype(np.uint64), mixed(listed[0]) + listed[1].astype(np.uint64))
+    listed = mixed(_unsigned(column.flatten())) + _text_of_items(column, n_texts).astype(np.uint64)
+    return np.isin(mixed(hashes) + text.astype(np.uint64), listed)
+
+
+def _is_listed_pair(
+    hashes: np.ndarray, checks: np.ndarray, text: np.ndarray, column: pa.ListArray, n_texts: int
+) -> np.ndarray:
+    """Whether each pair of hashes is among those listed for its own text."""
+    pairs = column.flatten()
+    keys = mixed(_unsigned(pairs.field("hash"))) + _text_of_items(column, n_texts).astype(np.uint64)
+    order = np.argsort(keys)
+    keys, listed_checks = keys[order], _unsigned(pairs.field("check"))[order]
+    own = mixed(hashes) + text.astype(np.uint64)
+    at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+    return (keys[at] == own) & (listed_checks[at] == checks)
 
 
-def _candidate_windows(words: np.ndarray, counts: np.ndarray, listed: tuple, window: int) -> np.ndarray:
+def _candidate_windows(words: np.ndarray, counts: np.ndarray, listed: pa.ListArray, window: int) -> np.ndarray:
     """Starts of the windows that hold a stretch listed for their text."""
     hashes, text, from_, to = named_stretches(words, counts, window)
-    found = _is_listed(hashes, text, listed)
+    found = _is_listed(hashes, text, listed, len(counts))
     size = len(words) + 1
     edges = np.bincount(from_[found], minlength=size) - np.bincount(to[found] + 1, minlength=size)
     return np.flatnonzero(np.cumsum(edges)[:-1] > 0)
@@ -118,22 +152,24 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
 
     def name_text(block: pa.RecordBatch) -> dict:
-        words, counts = _hashed(_words(block.column(1)), table)
+        words, _, counts = _hashed(_words(block.column(1)), table)
         hashes, text, _, _ = named_stretches(words, counts, window)
-        return {"hashes": at_most_twice(hashes, text, len(counts))}
+        return {"hashes": at_most_twice(text, len(counts), hashes)}
 
     def name_windows(block: pa.RecordBatch) -> dict:
-        words, counts = _hashed(_words(block.column(2)), table)
-        at = _candidate_windows(words, counts, _per_text(block.column(1), len(counts)), window)
+        words, checks, counts = _hashed(_words(block.column(2)), table)
+        at = _candidate_windows(words, counts, block.column(1), window)
         text = np.repeat(np.arange(len(counts)), counts)[at]
-        return {"hashes": at_most_twice(stretch_hashes(words, at, at + window - 1), text, len(counts))}
+        pair = (stretch_hashes(part, at, at + window - 1) for part in (words, checks))
+        return {"hashes": at_most_twice(text, len(counts), *pair)}
 
     def cut(block: pa.RecordBatch) -> dict:
         texts = _words(block.column(2))
-        words, counts = _hashed(texts, table)
+        words, checks, counts = _hashed(texts, table)
         text = np.repeat(np.arange(len(counts)), counts)
         at = np.flatnonzero(np.arange(len(words)) + window <= np.repeat(np.cumsum(counts), counts))
-        found = _is_listed(stretch_hashes(words, at, at + window - 1), text[at], _per_text(block.column(1), len(counts)))
+        pair = (stretch_hashes(part, at, at + window - 1) for part in (words, checks))
+        found = _is_listed_pair(*pair, text[at], block.column(1), len(counts))
         size = len(words) + 1
         edges = np.bincount(at[found], minlength=size) - np.bincount(at[found] + window, minlength=size)
         stays = np.split(np.cumsum(edges)[:-1] == 0, np.cumsum(counts)[:-1])
@@ -152,13 +188,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             "whole_sha256": [hashlib.sha256(b" ".join(own)).hexdigest() for own in texts],
         }
 
-    table = WordTable(hash_words)
+    table = WordTable(word_hashes)
     names = stored(map_texts(docs, name_text, "hashes array<bigint>"), "names")
     shared = seen_twice(names, "shared-names")
     texts = docs.select("doc_id", "text").join(listed_by_document(names, shared), "doc_id")
     texts = stored(texts, "texts-with-shared-names")
     remove_stored(names, shared)
-    windows = map_texts(texts, name_windows, "hashes array<bigint>", keep=["doc_id", "listed"])
+    windows = map_texts(texts, name_windows, "hashes array<struct<hash:bigint,check:bigint>>", keep=["doc_id", "listed"])
     windows = stored(windows.drop("listed"), "windows")
     repeated = seen_twice(windows, "repeated-windows")
     found = texts.drop("listed").join(listed_by_document(windows, repeated), "doc_id")

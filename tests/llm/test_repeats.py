@@ -7,6 +7,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
+from cohortlens.llm import repeats
 from cohortlens.llm.repeats import remove_repeats
 
 
@@ -40,3 +43,29 @@ def test_matches_brute_force(make_docs):
 
 def test_no_rows(make_docs):
     assert remove_repeats(make_docs([]).limit(0)).count() == 0
+
+
+def test_windows_with_one_hash_but_other_words_stay(make_docs, monkeypatch):
+    """The first hash sees no difference between the words of both texts; the second one does."""
+
+    def half_blind(words):
+        first, second = word_hashes([word.lower() for word in words])[0], word_hashes(words)[1]
+        return first, second
+
+    word_hashes = repeats.word_hashes
+    monkeypatch.setattr(repeats, "word_hashes", half_blind)
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, text), (2, text.upper()), (3, "same " + " ".join(f"other{i}" for i in range(50)))]
+    rows.append((4, rows[2][1]))
+    got = {row.doc_id: row.n_removed for row in remove_repeats(make_docs(rows)).collect()}
+    assert got == {1: 0, 2: 0, 3: 51, 4: 51}
+
+
+def test_pairs_are_looked_up_in_their_own_text():
+    hashes, checks = np.array([5, 5, 7], np.uint64), np.array([1, 2, 1], np.uint64)
+    listed = repeats.at_most_twice(np.array([0, 1, 1]), 3, hashes, checks)
+    asked = [(5, 1, 0), (5, 2, 0), (5, 2, 1), (7, 1, 1), (7, 2, 1), (7, 1, 2)]
+    got = repeats._is_listed_pair(
+        *(np.array(part, np.uint64) for part in list(zip(*asked))[:2]), np.array([row[2] for row in asked]), listed, 3
+    )
+    assert got.tolist() == [True, False, True, True, False, False]
