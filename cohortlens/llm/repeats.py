@@ -12,8 +12,8 @@ their own words.  Spark counts names and windows; a passage that very many
 texts share is one count, and its rows can be split between tasks.
 
 Symbols only choose candidates, so 64-bit hashes do for them.  What is removed is
-decided by 128 bits a window: at 64, a corpus of trillions of windows would hold
-unequal ones with one hash, and lose their words.
+decided by 96 bits a window, a hash and a check: with 64, a corpus of trillions of
+windows would hold unequal ones with one hash, and lose their words.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.near_duplicates import mixed
@@ -67,20 +67,17 @@ def named_stretches(words: np.ndarray, counts: np.ndarray, window: int = WINDOW)
     return hashes, np.append(text, text_of[alone]), np.append(from_, alone), np.append(to, alone)
 
 
-def at_most_twice(text: np.ndarray, n_texts: int, hashes: np.ndarray, checks: np.ndarray | None = None) -> pa.Array:
-    """Per text its distinct hashes, those that occur in it more than once listed twice.
+def at_most_twice(text: np.ndarray, n_texts: int, *parts: np.ndarray) -> list[pa.Array]:
+    """Per text its distinct items, those that occur in it more than once listed twice.
 
-    With ``checks``, a second hash of the same items, the lists hold pairs of both.
+    An item is one hash or several; the result has one column of lists for each.
     """
-    parts = [hashes] if checks is None else [hashes, checks]
     order = np.lexsort((*parts, text))
     text, parts = text[order], [part[order] for part in parts]
     third = np.zeros(len(text), bool)
     third[2:] = np.all([part[2:] == part[:-2] for part in (text, *parts)], axis=0)
-    sizes = np.bincount(text[~third], minlength=n_texts)
-    values = [pa.array(part[~third].view(np.int64)) for part in parts]
-    items = values[0] if checks is None else pa.StructArray.from_arrays(values, ["hash", "check"])
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), items)
+    ends = np.append(0, np.cumsum(np.bincount(text[~third], minlength=n_texts))).astype(np.int32)
+    return [pa.ListArray.from_arrays(ends, pa.array(part[~third])) for part in parts]
 
 
 def _hashed(texts: list[list[bytes]], table: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,32 +91,18 @@ def _words(column: pa.Array) -> list[list[bytes]]:
     return [(text or b"").split() for text in column.cast(pa.binary()).to_pylist()]
 
 
-def _text_of_items(column: pa.ListArray, n_texts: int) -> np.ndarray:
-    """The text that each value of a list column belongs to."""
-    return np.repeat(np.arange(n_texts), column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-
-
-def _unsigned(values: pa.Array) -> np.ndarray:
-    return values.to_numpy(zero_copy_only=False).view(np.uint64)
-
-
 def _is_listed(hashes: np.ndarray, text: np.ndarray, column: pa.ListArray, n_texts: int) -> np.ndarray:
     """Whether each hash is among those listed for its own text."""
-    listed = mixed(_unsigned(column.flatten())) + _text_of_items(column, n_texts).astype(np.uint64)
-    return np.isin(mixed(hashes) + text.astype(np.uint64), listed)
+    sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    listed = column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    listed = mixed(listed) + np.repeat(np.arange(n_texts), sizes).astype(np.uint64)
+    return np.isin(mixed(hashes.view(np.uint64)) + text.astype(np.uint64), listed)
 
 
-def _is_listed_pair(
-    hashes: np.ndarray, checks: np.ndarray, text: np.ndarray, column: pa.ListArray, n_texts: int
-) -> np.ndarray:
-    """Whether each pair of hashes is among those listed for its own text."""
-    pairs = column.flatten()
-    keys = mixed(_unsigned(pairs.field("hash"))) + _text_of_items(column, n_texts).astype(np.uint64)
-    order = np.argsort(keys)
-    keys, listed_checks = keys[order], _unsigned(pairs.field("check"))[order]
-    own = mixed(hashes) + text.astype(np.uint64)
-    at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-    return (keys[at] == own) & (listed_checks[at] == checks)
+def _window_hashes(words: np.ndarray, checks: np.ndarray, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash and an independent 32-bit check of the windows that start at ``at``."""
+    hashes, checks = (stretch_hashes(part, at, at + window - 1) for part in (words, checks))
+    return hashes.view(np.int64), checks.astype(np.uint32).view(np.int32)
 
 
 def _candidate_windows(words: np.ndarray, counts: np.ndarray, listed: pa.ListArray, window: int) -> np.ndarray:
@@ -131,15 +114,16 @@ def _candidate_windows(words: np.ndarray, counts: np.ndarray, listed: pa.ListArr
     return np.flatnonzero(np.cumsum(edges)[:-1] > 0)
 
 
-def seen_twice(hashes: DataFrame, name: str) -> DataFrame:
-    """The hashes that occur twice or more in a column of lists."""
-    return stored(hashes.select(F.explode("hashes").alias("hash")).groupBy("hash").count().where("count > 1").select("hash"), name)
+def seen_twice(lists: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """The items that occur twice or more in columns of lists; items at the same place belong together."""
+    items = lists.select(F.inline(F.arrays_zip(*columns)))
+    return stored(items.groupBy(*columns).count().where("count > 1").select(*columns), name)
 
 
-def listed_by_document(hashes: DataFrame, chosen: DataFrame) -> DataFrame:
-    """doc_id and the chosen hashes among its own, for documents that have any."""
-    rows = hashes.select("doc_id", F.explode("hashes").alias("hash"))
-    return rows.join(chosen, "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("listed"))
+def listed_by_document(lists: DataFrame, chosen: DataFrame, value: Column) -> DataFrame:
+    """doc_id and the ``value`` of the chosen hashes among its own, for documents that have any."""
+    rows = lists.select("doc_id", F.explode("hash").alias("hash"))
+    return rows.join(chosen, "hash").groupBy("doc_id").agg(F.collect_set(value).alias("listed"))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -154,22 +138,22 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def name_text(block: pa.RecordBatch) -> dict:
         words, _, counts = _hashed(_words(block.column(1)), table)
         hashes, text, _, _ = named_stretches(words, counts, window)
-        return {"hashes": at_most_twice(text, len(counts), hashes)}
+        return {"hash": at_most_twice(text, len(counts), hashes.view(np.int64))[0]}
 
     def name_windows(block: pa.RecordBatch) -> dict:
         words, checks, counts = _hashed(_words(block.column(2)), table)
         at = _candidate_windows(words, counts, block.column(1), window)
         text = np.repeat(np.arange(len(counts)), counts)[at]
-        pair = (stretch_hashes(part, at, at + window - 1) for part in (words, checks))
-        return {"hashes": at_most_twice(text, len(counts), *pair)}
+        lists = at_most_twice(text, len(counts), *_window_hashes(words, checks, at, window))
+        return dict(zip(("hash", "check"), lists))
 
     def cut(block: pa.RecordBatch) -> dict:
         texts = _words(block.column(2))
         words, checks, counts = _hashed(texts, table)
         text = np.repeat(np.arange(len(counts)), counts)
         at = np.flatnonzero(np.arange(len(words)) + window <= np.repeat(np.cumsum(counts), counts))
-        pair = (stretch_hashes(part, at, at + window - 1) for part in (words, checks))
-        found = _is_listed_pair(*pair, text[at], block.column(1), len(counts))
+        hashes, checks = _window_hashes(words, checks, at, window)
+        found = _is_listed(hashes ^ (checks.astype(np.int64) << 32), text[at], block.column(1), len(counts))
         size = len(words) + 1
         edges = np.bincount(at[found], minlength=size) - np.bincount(at[found] + window, minlength=size)
         stays = np.split(np.cumsum(edges)[:-1] == 0, np.cumsum(counts)[:-1])
@@ -189,15 +173,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         }
 
     table = WordTable(word_hashes)
-    names = stored(map_texts(docs, name_text, "hashes array<bigint>"), "names")
-    shared = seen_twice(names, "shared-names")
-    texts = docs.select("doc_id", "text").join(listed_by_document(names, shared), "doc_id")
+    names = stored(map_texts(docs, name_text, "hash array<bigint>"), "names")
+    shared = seen_twice(names, ["hash"], "shared-names")
+    texts = docs.select("doc_id", "text").join(listed_by_document(names, shared, F.col("hash")), "doc_id")
     texts = stored(texts, "texts-with-shared-names")
     remove_stored(names, shared)
-    windows = map_texts(texts, name_windows, "hashes array<struct<hash:bigint,check:bigint>>", keep=["doc_id", "listed"])
+    windows = map_texts(texts, name_windows, "hash array<bigint>, check array<int>", keep=["doc_id", "listed"])
     windows = stored(windows.drop("listed"), "windows")
-    repeated = seen_twice(windows, "repeated-windows")
-    found = texts.drop("listed").join(listed_by_document(windows, repeated), "doc_id")
+    repeated = seen_twice(windows, ["hash", "check"], "repeated-windows")
+    # One number for both: windows of one text with the same hash but another check differ in it.
+    both = F.col("hash").bitwiseXOR(F.shiftleft(F.col("check").cast("bigint"), 32))
+    found = texts.drop("listed").join(listed_by_document(windows, repeated, both), "doc_id")
     changed = map_texts(
         found, cut, "whole_sha256 string, n_removed bigint, cut_text string, cut_sha256 string", keep=["doc_id", "listed"]
     )

@@ -7,8 +7,6 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
-
 from cohortlens.llm import repeats
 from cohortlens.llm.repeats import remove_repeats
 
@@ -36,7 +34,7 @@ def test_matches_brute_force(make_docs):
             words += rng.choice(passages) if rng.random() < 0.4 else [rng.choice(many) for _ in range(rng.randrange(80))]
         rows.append((doc_id, rng.choice([" ", "\n", " \t"]).join(words)))
     rows += [(500, rows[20][1]), (501, rows[20][1]), (502, " ".join(["again"] * 35)), (503, " ".join(["only"] * 36))]
-    docs = make_docs(rows).selectExpr("*", "'x' AS hashes", "1 AS n_words")
+    docs = make_docs(rows).selectExpr("*", "'x' AS hash", "1 AS n_words")
     got = sorted(tuple(r)[:4] for r in remove_repeats(docs).collect())
     assert got == brute_force(rows)
 
@@ -59,13 +57,3 @@ def test_windows_with_one_hash_but_other_words_stay(make_docs, monkeypatch):
     rows.append((4, rows[2][1]))
     got = {row.doc_id: row.n_removed for row in remove_repeats(make_docs(rows)).collect()}
     assert got == {1: 0, 2: 0, 3: 51, 4: 51}
-
-
-def test_pairs_are_looked_up_in_their_own_text():
-    hashes, checks = np.array([5, 5, 7], np.uint64), np.array([1, 2, 1], np.uint64)
-    listed = repeats.at_most_twice(np.array([0, 1, 1]), 3, hashes, checks)
-    asked = [(5, 1, 0), (5, 2, 0), (5, 2, 1), (7, 1, 1), (7, 2, 1), (7, 1, 2)]
-    got = repeats._is_listed_pair(
-        *(np.array(part, np.uint64) for part in list(zip(*asked))[:2]), np.array([row[2] for row in asked]), listed, 3
-    )
-    assert got.tolist() == [True, False, True, True, False, False]
