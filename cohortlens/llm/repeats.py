@@ -6,8 +6,8 @@ words also start anywhere else, in the same text or another, is removed.
 Comparing all windows would move the corpus many times over.  Instead each text
 is recompressed into grammar symbols (see ``recompression``), about one for
 five words.  Two equal windows share the symbols whose reach lies inside them,
-so only windows with a symbol that occurs twice can repeat; windows without
-such a symbol stand for themselves.  Those candidates are then compared by
+so a window can repeat only if each of these symbols occurs twice; windows
+without such a symbol stand for themselves.  Those candidates are then compared by
 their own words.  Spark counts names and windows; a passage that very many
 texts share is one count, and its rows can be split between tasks.
 
@@ -106,12 +106,15 @@ def _window_hashes(words: np.ndarray, checks: np.ndarray, at: np.ndarray, window
 
 
 def _candidate_windows(words: np.ndarray, counts: np.ndarray, listed: pa.ListArray, window: int) -> np.ndarray:
-    """Starts of the windows that hold a stretch listed for their text."""
+    """Starts of the windows whose stretches are all listed for their text."""
     hashes, text, from_, to = named_stretches(words, counts, window)
-    found = _is_listed(hashes, text, listed, len(counts))
+    other = ~_is_listed(hashes, text, listed, len(counts))
     size = len(words) + 1
-    edges = np.bincount(from_[found], minlength=size) - np.bincount(to[found] + 1, minlength=size)
-    return np.flatnonzero(np.cumsum(edges)[:-1] > 0)
+    held, unlisted = (
+        np.cumsum(np.bincount(from_[chosen], minlength=size) - np.bincount(to[chosen] + 1, minlength=size))[:-1]
+        for chosen in (slice(None), other)
+    )
+    return np.flatnonzero((held > 0) & (unlisted == 0))
 
 
 def seen_twice(lists: DataFrame, columns: list[str], name: str) -> DataFrame:
