@@ -62,6 +62,21 @@ def test_live_confusion_over_restarts(spark, sf001, staging):
     assert_same(counts, duck(sf001), score_audit_sql.CONFUSION_COUNTS_SQL)
 
 
+def test_daily_audit_over_restarts(spark, sf001, staging):
+    """A re-score that arrives after the restart moves its stay to another day."""
+    hold, live = staging
+    files = _split_files(os.path.join(sf001, "risk_scores.parquet"), hold, "risk_scores", "scored_at", 2)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    cohort = live_audits._audit_cohort(spark, sf001, f"{out}/cohort")
+    by = ["model_name", "day", "gender"]
+    for path in files:
+        _release([path], live)
+        stream = live_audits.scores_stream(spark, live)
+        live_audits.run_change_audit(stream, cohort, by, f"{out}/table", f"{out}/_checkpoint").awaitTermination()
+    got = live_audits.daily_rates(live_audits.live_counts(spark, f"{out}/table", by))
+    assert_same(got, duck(sf001), score_audit_sql.DAILY_AUDIT_SQL)
+
+
 def test_latest_scores_over_restarts(spark, sf001, staging):
     hold, live = staging
     files = _split_files(os.path.join(sf001, "risk_scores.parquet"), hold, "risk_scores", "score_id", 4)
