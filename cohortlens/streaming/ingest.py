@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.operators.cohort import build_cohort
 from cohortlens.plans import inputs
 from cohortlens.session import configure, workspace
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_table, table_path
 
 # Declared stream schema: the text export's columns plus the typed load time.
 ADMISSIONS_SCHEMA = (
@@ -27,11 +27,11 @@ ADMISSIONS_SCHEMA = (
 
 
 def admissions_stream(spark: SparkSession, folder: str, pattern: str = "admissions*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Admissions files in ``folder`` matching ``pattern`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(ADMISSIONS_SCHEMA).option("pathGlobFilter", pattern)
+    """Admissions tables in ``folder`` matching ``pattern``, each a file or a folder of files, as a stream with the declared schema."""
+    reader = spark.readStream.schema(ADMISSIONS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(table_path(folder, pattern))
 
 
 def run_cohort_ingest(

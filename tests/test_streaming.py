@@ -103,3 +103,22 @@ def test_cohort_ingest_over_restarts(spark, sf001, staging):
         "subject_id", "hadm_id", "gender", "age", "admittime", "dischtime", "label", "los_hours", "ingested_at"
     )
     assert_same(got, duck(sf001), cohort_sql.INCREMENTAL_COHORT_SQL)
+
+
+@pytest.fixture(scope="module")
+def folders(spark, tiny):
+    """The tables as Spark writes them: a folder of several files each."""
+    out = tempfile.mkdtemp(prefix="stream-folders-")
+    for name in ("patients", "admissions", "risk_scores"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").repartition(3).write.parquet(f"{out}/{name}.parquet")
+    return out
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (ingest.stream_cohort_ingest, cohort_sql.INCREMENTAL_COHORT_SQL),
+    ],
+)
+def test_streams_read_tables_stored_as_folders(spark, tiny, folders, query, sql):
+    assert_same(query(spark, folders), duck(tiny), sql)
