@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.classifiers import build_estimator
+from cohortlens.operators.classifiers import build_estimator, tree_rows
 
 
 def group_scores(
@@ -41,9 +41,12 @@ def group_scores(
             raise ValueError(f"no training rows have {group} {name!r}")
 
     def run(name: str) -> DataFrame:
-        part = VectorSlicer(inputCol="features", outputCol="part", indices=list(feature_sets[name]))
-        classifier = build_estimator(model, params).setFeaturesCol("part")
-        scored = classifier.fit(part.transform(train)).transform(part.transform(test))
+        slicer = VectorSlicer(inputCol="features", outputCol="part", indices=list(feature_sets[name]))
+        seen, unseen = (slicer.transform(part).select(F.col("part").alias("features"), "label") for part in (train, test))
+        known_rows, weight = tree_rows(seen)
+        known_rows.persist()
+        scored = build_estimator(model, params, weight).fit(known_rows).transform(unseen)
+        known_rows.unpersist()
         return scored.select(F.lit(name).alias("feature_set"), "label", vector_to_array("probability")[1].alias("probability"))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

@@ -13,10 +13,12 @@ import tempfile
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cohortlens.operators import classifiers as M
 from cohortlens.operators import curves, mitigation, splits
+from cohortlens.operators.features import feature_recipe
 from cohortlens.plans import training_jobs
 
 
@@ -79,6 +81,36 @@ def test_trees_beat_chance_and_reload(spark, rows, name):
     assert same_features.where(F.col("k") > 1).count() == 0
 
 
+def test_alike_rows_count_fully_and_train_trees_as_good(spark):
+    """Made-up stays: the risk rises with the band and with the hours, which differ in every row."""
+    made = spark.range(20_000).select(
+        (F.col("id") % 5 * 15 + 20).alias("age"), (F.col("id") * 7919 % 20_000 / 37.0).alias("los_hours"), F.xxhash64("id").alias("draw")
+    )
+    risk = F.col("age") * 4 + F.col("los_hours")
+    train = made.select("age", "los_hours", (F.pmod("draw", F.lit(1000)) < risk).cast("double").alias("label"))
+    vectors = feature_recipe().fit(train).transform(train).select("features", "label").cache()
+    grouped = M.alike_rows(vectors, ranges=100).cache()
+    assert grouped.count() <= 5 * 100 * 2
+    assert grouped.schema["features"].metadata == vectors.schema["features"].metadata
+
+    def sizes(rows, n):
+        band = vector_to_array("features")[0].alias("band")
+        return {(r["band"], r["label"]): r["n"] for r in rows.groupBy(band, "label").agg(n.alias("n")).collect()}
+
+    assert sizes(grouped, F.sum("weight")) == sizes(vectors, F.count("*"))
+    data, weight = M.tree_rows(vectors, single_rows=1000)
+    assert weight == "weight" and M.tree_rows(vectors)[1] is None
+
+    def error(rows, column):
+        """How far predictions are from the risk that the labels were drawn with."""
+        x = vector_to_array("features")
+        true = F.least(F.lit(1.0), ((x[0] * 15 + 20) * 4 + x[1]) / 1000)
+        scored = M.build_estimator("gbt", {"max_iter": 20}, column).fit(rows).transform(vectors)
+        return scored.agg(F.avg(F.abs(vector_to_array("probability")[1] - true))).first()[0]
+
+    assert error(data, weight) < error(vectors, None) + 0.005
+
+
 def test_unknown_model_name_raises():
     with pytest.raises(KeyError):
         M.build_estimator("svm")
@@ -89,7 +121,5 @@ def test_unknown_model_name_raises():
 
 
 def test_protected_column_is_never_a_feature():
-    from cohortlens.operators.features import feature_recipe
-
     with pytest.raises(ValueError):
         feature_recipe(categorical=["gender"])
