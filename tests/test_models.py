@@ -111,6 +111,41 @@ def test_alike_rows_count_fully_and_train_trees_as_good(spark):
     assert error(data, weight) < error(vectors, None) + 0.005
 
 
+def _made_up_stays(spark, n, deaths):
+    """Made-up stays in five folds; ``deaths`` of 1000 at most, more of them in longer stays."""
+    made = spark.range(n).select(
+        (F.col("id") % 5 * 15 + 20).alias("age"), (F.col("id") * 7919 % n / n * 100).alias("los_hours"),
+        (F.col("id") % 7 % 5).cast("int").alias("fold"), F.pmod(F.xxhash64("id"), F.lit(1000)).alias("draw"),
+    )
+    return made.withColumn("label", (F.col("draw") < F.col("los_hours") / 100 * deaths).cast("int")).drop("draw").cache()
+
+
+@pytest.mark.parametrize("single_rows", [0, 10**6])
+def test_folds_are_fitted_on_all_other_folds(spark, single_rows):
+    rows = _made_up_stays(spark, 5000, 600)
+    jobs = {"lr": ("logistic_regression", None), "trees": ("gbt", {"max_iter": 2, "max_depth": 2})}
+    folds = M.fit_folds(rows, jobs, single_rows=single_rows)
+    assert sorted(folds) == list(range(5))
+    for fold in (0, 3):
+        alone = M.fit_many(rows.where(F.col("fold") != fold), jobs)
+        found = M.coefficients(folds[fold]["lr"])
+        assert found == [(term, pytest.approx(value, rel=1e-6)) for term, value in M.coefficients(alone["lr"])]
+        old, new = (
+            M.score(models["trees"], rows, "gbt", ["age", "los_hours"]).agg(F.avg("probability"), F.stddev("probability")).first()
+            for models in (alone, folds[fold])
+        )
+        assert new == pytest.approx(old, abs=1e-3)
+
+
+def test_forest_ranks_rows_where_no_leaf_has_a_majority_of_deaths(spark):
+    rows = _made_up_stays(spark, 20_000, 200)
+    model = M.fit_many(rows, {"forest": ("random_forest", {"num_trees": 5, "max_depth": 3})})["forest"]
+    scored = M.score(model, rows, "random_forest", ["age", "los_hours", "label"])
+    assert curves.areas(scored, score="probability").first()["auc"] >= 0.6
+    short, long = (scored.where(hours).agg(F.avg("probability")).first()[0] for hours in ("los_hours < 20", "los_hours > 80"))
+    assert short == pytest.approx(0.02, abs=0.02) and long == pytest.approx(0.18, abs=0.03)
+
+
 def test_unknown_model_name_raises():
     with pytest.raises(KeyError):
         M.build_estimator("svm")
