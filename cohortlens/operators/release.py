@@ -48,15 +48,24 @@ def deidentified(cohort: DataFrame, secret: str) -> DataFrame:
     )
 
 
-def with_persons(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``persons``: the distinct persons who share a row's traits, NULL being a value of its own."""
-    cells = rows.groupBy(*TRAITS).agg(F.count_distinct("person_key").alias("persons"))
-    cells = cells.withColumnsRenamed({name: f"cell_{name}" for name in TRAITS})
+def cell_persons(rows: DataFrame) -> DataFrame:
+    """``persons``: the distinct persons who share the traits, for each cell of traits; NULL is a value of its own."""
+    # The hash as bytes is half as long as its text, which is most of what the count shuffles.
+    return rows.groupBy(*TRAITS).agg(F.count_distinct(F.unhex("person_key")).alias("persons"))
+
+
+def with_persons(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+    """``rows`` with the ``persons`` of their cell.
+
+    ``cells`` is a stored result of ``cell_persons``: Spark knows the size of a
+    stored table, so it does not shuffle the rows to join a small one.
+    """
+    cells = (cell_persons(rows) if cells is None else cells).withColumnsRenamed({name: f"cell_{name}" for name in TRAITS})
     same = [F.col(name).eqNullSafe(F.col(f"cell_{name}")) for name in TRAITS]
     return rows.join(cells, same).select(*rows.columns, "persons")
 
 
-def without_rare_races(rows: DataFrame, k: int) -> DataFrame:
+def without_rare_races(rows: DataFrame, k: int, cells: DataFrame | None = None) -> DataFrame:
     """``rows`` whose race is NULL where fewer than ``k`` persons share the traits."""
     race = F.when(F.col("persons") >= k, F.col("race"))
-    return with_persons(rows).withColumn("race", race).select(*rows.columns)
+    return with_persons(rows, cells).withColumn("race", race).select(*rows.columns)

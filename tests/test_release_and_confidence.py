@@ -113,3 +113,15 @@ def test_confidence_agrees_with_the_audit(spark, data_root, folder):
         want = metrics[metric].get((model, "M"), np.nan) - metrics[metric].get((model, "F"), np.nan)
         assert row["difference"] == pytest.approx(want, nan_ok=True)
         assert row["upper"] - row["lower"] == pytest.approx(2 * 1.959964 * row["std_error"], nan_ok=True)
+
+
+def test_stored_counts_of_persons_are_joined_without_shuffling_rows(spark, tmp_path):
+    """Made-up rows: two cells, one of them without a race and with a person who has two stays."""
+    made = [("aa", "F", 1.0, None), ("aa", "F", 1.0, None), ("bb", "F", 1.0, None), ("cc", "M", 2.0, "x")]
+    spark.createDataFrame(made, "person_key string, gender string, age_bucket double, race string").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    release.cell_persons(rows).write.parquet(f"{tmp_path}/cells")
+    found = release.with_persons(rows, spark.read.parquet(f"{tmp_path}/cells"))
+    assert sorted((r.person_key, r.persons) for r in found.collect()) == [("aa", 2), ("aa", 2), ("bb", 2), ("cc", 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
