@@ -8,7 +8,9 @@ scores, and score identically after a save and reload.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -146,6 +148,27 @@ def test_forest_ranks_rows_where_no_leaf_has_a_majority_of_deaths(spark):
     assert short == pytest.approx(0.02, abs=0.02) and long == pytest.approx(0.18, abs=0.03)
 
 
+@pytest.mark.parametrize("name", ["random_forest", "gbt"])
+def test_trees_score_each_cell_between_their_cuts_once(spark, name):
+    """Repeats stay, values on a cut too, and every score is that of the model itself."""
+    rows = _made_up_stays(spark, 5000, 600)
+    sizes = {"num_trees": 4} if name == "random_forest" else {"max_iter": 4}
+    model = M.fit_many(rows, {"trees": (name, {**sizes, "max_depth": 4})})["trees"]
+    cuts = [(20, float(cut), 0, 0) for cut in set(re.findall(r"feature 1 <= (\S+)\)", model.stages[-1].toDebugString))]
+    assert cuts
+    tested = rows.union(rows.where("fold = 1")).union(spark.createDataFrame(cuts, rows.schema))
+    vectors = PipelineModel(model.stages[:-1]).transform(tested)
+    assert vectors.select("features").distinct().count() > 1000
+
+    def counted(scored):
+        return Counter(map(str, scored.select("age", "los_hours", *scores).collect()))
+
+    scores = ["prediction", *(["probability", "rawPrediction"] if name == "gbt" else [])]
+    once = M.tree_scores(model.stages[-1], vectors)
+    assert counted(once) == counted(model.transform(tested)) == counted(M.tree_scores(model.stages[-1], vectors, cells=3))
+    assert "Join" in once._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_unknown_model_name_raises():
     with pytest.raises(KeyError):
         M.build_estimator("svm")
