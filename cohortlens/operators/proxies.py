@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.classifiers import build_estimator, tree_rows
+from cohortlens.operators.classifiers import TREES, build_estimator, tree_rows, tree_scores
 
 
 def group_scores(
@@ -45,8 +45,9 @@ def group_scores(
         seen, unseen = (slicer.transform(part).select(F.col("part").alias("features"), "label") for part in (train, test))
         known_rows, weight = tree_rows(seen)
         known_rows.persist()
-        scored = build_estimator(model, params, weight).fit(known_rows).transform(unseen)
+        fitted = build_estimator(model, params, weight).fit(known_rows)
         known_rows.unpersist()
+        scored = tree_scores(fitted, unseen) if model in TREES else fitted.transform(unseen)
         return scored.select(F.lit(name).alias("feature_set"), "label", vector_to_array("probability")[1].alias("probability"))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
