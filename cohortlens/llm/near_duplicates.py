@@ -17,9 +17,11 @@ Very many texts can share a band because they quote one passage, so pairs are
 not made from bands.  Two sets that are similar enough must share one of their
 rarest shingles; how many of these to look at follows from the two sizes.  Each
 text is first compared with the most typical text among those that share a rare
-shingle, which joins large groups of copies at about one pair a copy.  Then all
-pairs of different classes that share a rare shingle are verified, so no link
-between classes is lost and no group is expanded into all its pairs.
+shingle, which joins large groups of copies at about one pair a copy.  Turns
+with a few other texts join most of the rest.  At last all pairs of different
+classes that share a rare shingle are compared, so no link between classes is
+lost and no class is expanded into all its pairs.  Short marks of the sets rule
+out most of these pairs, and never a link, before any sets are read.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ BANDS, BAND_SLOTS = 20, 4
 PIVOTS = 8
 #: Set sizes are cut into cells this wide on a log scale.
 SIZE_CELL = 0.03
+#: 64-bit words in the mark of a shingle set.
+MARK_WORDS = 8
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -221,29 +225,53 @@ def size_keys(texts: DataFrame, similarity: float) -> DataFrame:
     return rows.select("doc_id", F.xxhash64("shingle", F.least("cell", "own"), F.greatest("cell", "own")).alias("key"))
 
 
-def pivot_pairs(members: DataFrame, pivots: int | None, turn: int) -> DataFrame:
-    """Each text with up to ``pivots`` texts of other classes that share a key with it; None pairs it with all of them.
+def pivot_pairs(members: DataFrame, pivots: int, turn: int) -> DataFrame:
+    """Each text with up to ``pivots`` texts of other classes that share a key with it.
 
     Pivots are the texts that come first by a hash, which differs for each
     ``turn``.  A key with no more texts than that has all its pairs.
     """
+    order = Window.partitionBy("key").orderBy(F.xxhash64(F.lit(turn), "pivot"), "pivot")
     chosen = members.select("key", F.col("doc_id").alias("pivot"), F.col("root").alias("pivot_root"))
-    if pivots is not None:
-        order = Window.partitionBy("key").orderBy(F.xxhash64(F.lit(turn), "pivot"), "pivot")
-        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots).drop("place")
+    chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots).drop("place")
     pairs = members.join(chosen, "key").where("root <> pivot_root")
     return pairs.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
 
 
+def set_marks(sets: DataFrame) -> DataFrame:
+    """Per document its set size n and a mark: bits that tell if an odd number of its shingles fall on them.
+
+    A shingle that only one of two sets has changes one bit, so the marks
+    differ in no more bits than the sets differ in shingles.
+    """
+    rows = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    word, bit = F.shiftright("shingle", 6).bitwiseAND(MARK_WORDS - 1), F.expr("shiftleft(1L, CAST(shingle & 63 AS INT))")
+    marks = [F.bit_xor(F.when(word == i, bit).otherwise(0)).alias(f"mark_{i}") for i in range(MARK_WORDS)]
+    return rows.groupBy("doc_id", "n").agg(*marks)
+
+
+def possible_pairs(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of texts of different classes that share a key, but those whose marks show that they are no link."""
+    marks = set_marks(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    rows = stored(members.join(marks, "doc_id"), "marked")
+    a, b = (rows.select("key", *[F.col(c).alias(f"{c}_{x}") for c in rows.columns if c != "key"]) for x in "ab")
+    differing = sum(F.bit_count(F.col(f"mark_{i}_a").bitwiseXOR(F.col(f"mark_{i}_b"))) for i in range(MARK_WORDS))
+    allowed = (1 - similarity) / (1 + similarity) * (F.col("n_a") + F.col("n_b")) + 1e-6
+    pairs = a.join(b, "key").where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("root_a") != F.col("root_b")) & (differing <= allowed))
+    found = stored(pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(), "possible")
+    remove_stored(rows)
+    return found
+
+
 def linked_by_pivots(keys: DataFrame, links: DataFrame, sets: DataFrame, similarity: float, pivots: int | None) -> DataFrame:
     """The root of every text that has links, after comparing texts of different classes that share a key.
 
-    All pairs of a key are compared if it has few texts.  Where it has many,
-    turns with other pivots go on, with linked classes joined in between, until
-    one of them finds no link.  So a group takes as many comparisons as it has
-    texts, not pairs.
+    Turns with other pivots go on, with linked classes joined in between, until
+    one of them finds no link.  So a group of copies takes about as many
+    comparisons as it has texts, not pairs.  All pairs that are then still of
+    different classes are compared in a last turn; None goes there at once.
     """
-    turn, tables = 0, []
+    turn, tables, last = 0, [], pivots is None
     while True:
         joined = components(links).withColumnRenamed("id", "doc_id")
         placed = keys.join(joined, "doc_id", "left").select("key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
@@ -253,15 +281,20 @@ def linked_by_pivots(keys: DataFrame, links: DataFrame, sets: DataFrame, similar
         )
         open_keys = open_keys.where((F.col("low") < F.col("high")) & (F.col("texts") > (pivots if turn else 0)))
         members = stored(placed.join(open_keys.select("key"), "key"), "members")
-        found = stored(verified(pivot_pairs(members, pivots, turn), sets, similarity), "similar")
-        tables.append(found)
-        remove_stored(placed, members)
-        last = found.isEmpty()
         if not last:
+            tables.append(stored(verified(pivot_pairs(members, pivots, turn), sets, similarity), "similar"))
+            last = tables[-1].isEmpty()
+        if last:
+            possible = possible_pairs(members, sets, similarity)
+            tables.append(stored(verified(possible, sets, similarity), "similar"))
+            remove_stored(possible)
+        remove_stored(placed, members)
+        found = tables[-1]
+        if not found.isEmpty():
             remove_stored(joined)
             links, turn = links.union(found), turn + 1
-            if pivots is None:
-                joined, last = components(links).withColumnRenamed("id", "doc_id"), True
+            if last:
+                joined = components(links).withColumnRenamed("id", "doc_id")
         if last:
             remove_stored(*tables)
             return joined
@@ -271,8 +304,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, pivo
     """One row per document: doc_id, class_id (the smallest doc_id of its class) and kept.
 
     ``kept`` marks the one document of each class that stays, the one that gives
-    the class its id.  ``pivots`` bounds what a text is compared with per turn
-    and shared shingle; None compares all pairs.  Texts equal but for case and white space are always in one
+    the class its id.  ``pivots`` is what a text is compared with per turn and
+    shared shingle before all pairs left are; it changes the time, not the
+    classes.  Texts equal but for case and white space are always in one
     class, those without words too; null counts as empty.  Every column but
     doc_id and text is ignored.
     """

@@ -104,6 +104,21 @@ def test_large_group_at_the_edge_of_similarity(make_docs):
     assert every == expected
 
 
+def test_few_pivots_lose_no_link(make_docs):
+    """Made-up notices with changes; with one pivot a turn, many of their links are found only by comparing all pairs left."""
+    rng = random.Random(6)
+    notice = [f"n{i}" for i in range(300)]
+    changes = [(place, f"c{k}") for place in range(0, 300, 6) for k in range(2)]
+    rows = []
+    for doc_id in range(300):
+        words = list(notice)
+        for place, word in rng.sample(changes, rng.choice([5, 8, 9, 12])):
+            words[place] = word
+        rows.append((doc_id, " ".join(words)))
+    got = {r.doc_id: r.class_id for r in nd.near_duplicate_classes(make_docs(rows), pivots=1).collect()}
+    assert got == brute_force(rows)
+
+
 def test_only_tables_that_the_result_reads_are_left(spark, make_docs):
     """Checked on a table with near copies, then all that is left is removed."""
     words = [f"w{i}" for i in range(100)]
