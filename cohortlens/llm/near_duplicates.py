@@ -20,7 +20,8 @@ text is first compared with the most typical text among those that share a rare
 shingle, which joins large groups of copies at about one pair a copy.  Turns
 with a few other texts join most of the rest.  At last all pairs of different
 classes that share a rare shingle are compared, so no link between classes is
-lost and no class is expanded into all its pairs.  Short marks of the sets rule
+lost and no class is expanded into all its pairs.  Of rare shingles that the
+same texts share, one stands for all.  Short marks of the sets rule
 out most of these pairs, and never a link, before any sets are read.
 """
 
@@ -46,7 +47,7 @@ PIVOTS = 8
 #: Set sizes are cut into cells this wide on a log scale.
 SIZE_CELL = 0.03
 #: 64-bit words in the mark of a shingle set.
-MARK_WORDS = 8
+MARK_WORDS = 16
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -225,6 +226,18 @@ def size_keys(texts: DataFrame, similarity: float) -> DataFrame:
     return rows.select("doc_id", F.xxhash64("shingle", F.least("cell", "own"), F.greatest("cell", "own")).alias("key"))
 
 
+def different_groups(keys: DataFrame) -> DataFrame:
+    """Of all keys (doc_id, key) that the same texts share, only one; keys that a single text has are left out.
+
+    Texts that quote one passage share a key for each of its shingles, and
+    would otherwise meet once for every one of them.
+    """
+    group = [F.sum(F.hash(F.lit(i), "doc_id")).alias(f"texts_{i}") for i in range(4)]
+    groups = keys.groupBy("key").agg(F.count(F.lit(1)).alias("texts"), *group).where("texts > 1")
+    chosen = groups.groupBy(*[c for c in groups.columns if c != "key"]).agg(F.min("key").alias("key"))
+    return keys.join(chosen.select("key"), "key", "left_semi")
+
+
 def pivot_pairs(members: DataFrame, pivots: int, turn: int) -> DataFrame:
     """Each text with up to ``pivots`` texts of other classes that share a key with it.
 
@@ -325,7 +338,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, pivo
 
     texts_left = shared_shingles(sets)
     near_hub = near_hubs(texts_left, sets, similarity)
-    keys = stored(size_keys(texts_left, similarity), "size-keys")
+    every_key = stored(size_keys(texts_left, similarity), "size-keys")
+    keys = stored(different_groups(every_key), "group-keys")
+    remove_stored(every_key)
     groups = linked_by_pivots(keys, near_hub, sets, similarity, pivots).withColumnRenamed("doc_id", "id")
     remove_stored(texts_left, keys, sets, near_hub)
     smallest = groups.groupBy("root").agg(F.min("id").alias("first"))

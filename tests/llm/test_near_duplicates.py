@@ -119,6 +119,30 @@ def test_few_pivots_lose_no_link(make_docs):
     assert got == brute_force(rows)
 
 
+def test_texts_that_share_many_keys_meet_once(spark):
+    """Three texts share five keys, two of them a sixth, and one text has a seventh alone."""
+    rows = [(d, key) for d in (1, 2, 3) for key in range(5)] + [(1, 5), (2, 5), (3, 6)]
+    kept = nd.different_groups(spark.createDataFrame(rows, "doc_id bigint, key bigint")).collect()
+    assert sorted((r.key, r.doc_id) for r in kept) == [(0, 1), (0, 2), (0, 3), (5, 1), (5, 2)]
+
+
+def test_quoted_passage_makes_few_comparisons(make_docs, monkeypatch):
+    """Made-up texts, three quarters of them one passage: no two are linked, and a pair meets once, not once a shingle."""
+    rng = random.Random(3)
+    passage = [f"p{i}" for i in range(160)]
+    rows = [(d, " ".join([*passage, *(f"own{rng.randrange(10**9)}" for _ in range(27))])) for d in range(40)]
+    seen, compare = [], nd.possible_pairs
+
+    def counted(members, sets, similarity):
+        seen.append(members.count())
+        return compare(members, sets, similarity)
+
+    monkeypatch.setattr(nd, "possible_pairs", counted)
+    got = {r.doc_id: r.class_id for r in nd.near_duplicate_classes(make_docs(rows)).collect()}
+    assert got == brute_force(rows) == {d: d for d in range(40)}
+    assert seen == [len(rows)]
+
+
 def test_only_tables_that_the_result_reads_are_left(spark, make_docs):
     """Checked on a table with near copies, then all that is left is removed."""
     words = [f"w{i}" for i in range(100)]
