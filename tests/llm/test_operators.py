@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 import re
 
 import numpy as np
@@ -113,6 +114,23 @@ def test_toxicity_finds_learned_words(make_docs):
     assert {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, model).collect()} == {1: 1, 2: 0, 3: 0, 4: 0}
 
 
+def test_toxicity_is_learned_from_all_labelled_texts(spark, make_docs):
+    """Each of 60 made-up insults is in too few texts to be learned from a hundred of them."""
+    rng = random.Random(2)
+    insults = [f"{rng.choice('bcdfgk')}{rng.randrange(10**7):07d}" for _ in range(60)]
+    rows = []
+    for doc_id in range(6000):
+        words = [f"plain{rng.randrange(300)}" for _ in range(12)]
+        if doc_id % 2:
+            words[rng.randrange(12)] = insults[doc_id // 2 % 60]
+        rows.append((doc_id, " ".join(words)))
+    docs = make_docs(rows)
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic")
+    model = toxicity.learn_toxicity(docs, labels, per_class=50)
+    right = toxicity.score_toxicity(docs.where(toxicity.held_out()), model).selectExpr("avg(CAST(predicted = doc_id % 2 AS INT))")
+    assert right.first()[0] > 0.95
+
+
 def test_toxicity_is_flagged_by_the_threshold_of_the_language(make_docs):
     model = toxicity.fit(["plain"], [0], ["en"], 0.0)
     model.offset, model.thresholds = 0.0, {"de": 0.6, "fr": 0.2, "": 0.7}
